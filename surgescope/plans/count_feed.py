@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +11,7 @@ from surgescope.operators.detector import score
 from surgescope.plans.jobs import write_outputs
 from surgescope.session import run_dir
 from surgescope.sources.readers import read_table
+from surgescope.sources.storage import join
 
 
 def count_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def count_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = validation.with_reason(
         read_table(spark, data_dir, "traffic_counts"), validation.count_row_reason()
     )
-    validation.write_quarantine(checked, os.path.join(run_dir(spark, "count-validation"), "quarantine"))
+    validation.write_quarantine(checked, join(run_dir(spark, "count-validation"), "quarantine"))
     return validation.reason_counts(checked)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,7 @@ from surgescope.operators.binding import bind_events
 from surgescope.operators.detector import score
 from surgescope.operators.outputs import alerts, counts_output, predictions
 from surgescope.operators.windows import window_counts
+from surgescope.sources.storage import join
 
 OUTPUTS = ("counts", "predictions", "alerts")
 
@@ -34,11 +34,11 @@ def write_outputs(spark: SparkSession, scored: DataFrame, out_dir: str) -> dict[
     from shared storage, so the detector's scan runs once and a lost executor
     costs a re-read, not a re-run. Returns the path of each written table.
     """
-    scored_path = os.path.join(out_dir, "scored")
+    scored_path = join(out_dir, "scored")
     scored.write.mode("overwrite").parquet(scored_path)
     stored = spark.read.parquet(scored_path)
     paths = {"scored": scored_path}
     for name, build in zip(OUTPUTS, (counts_output, predictions, alerts)):
-        paths[name] = os.path.join(out_dir, name)
+        paths[name] = join(out_dir, name)
         build(stored).write.mode("overwrite").parquet(paths[name])
     return paths

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,7 @@ from surgescope.operators.detector import score
 from surgescope.plans.jobs import write_outputs
 from surgescope.session import run_dir
 from surgescope.sources.readers import read_table
+from surgescope.sources.storage import join
 
 
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     Invalid messages are also written, once per log position, to a quarantine.
     """
     parsed = msg.parse_messages(read_table(spark, data_dir, "traffic_messages"))
-    msg.quarantine(parsed).write.parquet(os.path.join(run_dir(spark, "message-parse"), "quarantine"))
+    msg.quarantine(parsed).write.parquet(join(run_dir(spark, "message-parse"), "quarantine"))
     return parsed.select(
         "msg_partition", "msg_offset", "source_ip", "target_ip", "timestamp_ms", "reason"
     )
@@ -37,6 +37,6 @@ def message_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = run_dir(spark, "message-detection")
     parsed = msg.parse_messages(read_table(spark, data_dir, "traffic_messages"))
-    msg.quarantine(parsed).write.parquet(os.path.join(out, "quarantine"))
+    msg.quarantine(parsed).write.parquet(join(out, "quarantine"))
     paths = write_outputs(spark, score(msg.message_window_counts(parsed)), out)
     return spark.read.parquet(paths["alerts"])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from surgescope.operators.outputs import alerts
 from surgescope.plans.traffic import scored_traffic
 from surgescope.session import run_dir
 from surgescope.sources.readers import read_table
+from surgescope.sources.storage import join
 
 
 def published_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,6 @@ def outputs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = pub.upsert_outputs(
         published_current(spark, data_dir), pub.as_published_rows(scored_traffic(spark, data_dir))
     )
-    path = os.path.join(run_dir(spark, "outputs-upsert"), "published")
+    path = join(run_dir(spark, "outputs-upsert"), "published")
     merged.write.parquet(path)
     return spark.read.parquet(path)

@@ -8,7 +8,6 @@ that a time filter never restarts a key's warm-up.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from surgescope.operators.windows import window_counts as count_windows
 from surgescope.plans.jobs import detect, write_outputs
 from surgescope.session import run_dir
 from surgescope.sources.readers import read_table
+from surgescope.sources.storage import join
 
 # The period of the "alerts in a period" report: 2026-03-03 00:00 to
 # 2026-03-04 00:00 UTC, in epoch milliseconds.
@@ -152,7 +152,7 @@ def incremental_scoring(spark: SparkSession, data_dir: str, cut_ms: int = INCREM
     from it (keys first seen after the cut start fresh).
     """
     counts = traffic_counts_per_window(spark, data_dir)
-    state_path = os.path.join(run_dir(spark, "incremental"), "state")
+    state_path = join(run_dir(spark, "incremental"), "state")
     state_after(score(counts.where(F.col("window_start_ms") < cut_ms))).write.parquet(state_path)
     saved = spark.read.parquet(state_path)
     resumed = score(counts.where(F.col("window_start_ms") >= cut_ms), initial_state=saved)
@@ -165,7 +165,7 @@ def traffic_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per reason (``null_target``, ``null_time``, ``ok``); unusable rows
     are written to a quarantine table with their reason."""
     checked = validation.with_reason(traffic(spark, data_dir), validation.traffic_reason())
-    validation.write_quarantine(checked, os.path.join(run_dir(spark, "traffic-validation"), "quarantine"))
+    validation.write_quarantine(checked, join(run_dir(spark, "traffic-validation"), "quarantine"))
     return validation.reason_counts(checked)
 
 
@@ -210,6 +210,6 @@ def report_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-address report as one JSON document per key and read it back."""
-    path = os.path.join(run_dir(spark, "anomaly-report"), "report")
+    path = join(run_dir(spark, "anomaly-report"), "report")
     report.write_report(report.report_series(scored_traffic(spark, data_dir)), path)
     return report.read_report(spark, path)

@@ -8,11 +8,11 @@ setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from surgescope.sources.storage import join
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -66,4 +66,4 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under :func:`shared_dir` for one run of ``job``."""
-    return os.path.join(shared_dir(spark), "surgescope", f"{job}-{uuid.uuid4().hex[:12]}")
+    return join(shared_dir(spark), "surgescope", f"{job}-{uuid.uuid4().hex[:12]}")

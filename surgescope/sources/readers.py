@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from surgescope.sources.schemas import TABLE_SCHEMAS
+from surgescope.sources.storage import join
 
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return os.path.join(data_dir, f"{name}.parquet")
+    return join(data_dir, f"{name}.parquet")
 
 
 def read_events(
