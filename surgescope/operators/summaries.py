@@ -88,31 +88,35 @@ def untested_keys(counts: DataFrame, config: DetectorConfig = DEFAULT_CONFIG) ->
 def anomaly_episodes(scored: DataFrame) -> DataFrame:
     """One row per unbroken run of anomalous windows of a key.
 
-    Runs are islands in the window number ``n``: within a key's anomalous
-    windows, ``n`` minus their own rank is constant along a run. The rank is a
-    window function partitioned by key, so each key's anomalous windows are
-    sorted in one task; their number is bounded by the key's windows, not its
-    events.
+    One window pass per key, ordered by the window number ``n``: a running
+    count of normal windows labels each anomalous run (it is constant along a
+    run), and the key's last ``n`` comes from the same sorted partition, so
+    ``ongoing`` needs no join. The following aggregation on ``(key, run)``
+    reuses the key partitioning. Each key's windows are sorted in one task;
+    their number is bounded by the key's windows, not its events.
     """
-    anomalous = scored.where(F.col("is_anomaly")).select(
-        "key", "window_start_ms", "window_count", "n"
-    )
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("n"))
-    runs = anomalous.withColumn("run", F.col("n") - rank).groupBy("key", "run").agg(
-        F.min("window_start_ms").alias("start_ms"),
-        F.max("window_start_ms").alias("end_ms"),
-        F.count(F.lit(1)).alias("windows"),
-        F.max("window_count").alias("peak_count"),
-        F.min("window_count").alias("low_count"),
-        F.max("n").alias("last_n"),
-    )
-    last = scored.groupBy("key").agg(F.max("n").alias("key_last_n"))
-    return runs.join(last, "key").select(
+    by_key = Window.partitionBy("key").orderBy("n")
+    labelled = scored.select(
         "key",
-        "start_ms",
-        "end_ms",
-        "windows",
-        "peak_count",
-        "low_count",
-        (F.col("last_n") == F.col("key_last_n")).alias("ongoing"),
+        "window_start_ms",
+        "window_count",
+        "n",
+        "is_anomaly",
+        F.count(F.when(~F.col("is_anomaly"), True)).over(by_key).alias("run"),
+        F.max("n").over(by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(
+            "key_last_n"
+        ),
+    )
+    return (
+        labelled.where(F.col("is_anomaly"))
+        .groupBy("key", "run")
+        .agg(
+            F.min("window_start_ms").alias("start_ms"),
+            F.max("window_start_ms").alias("end_ms"),
+            F.count(F.lit(1)).alias("windows"),
+            F.max("window_count").alias("peak_count"),
+            F.min("window_count").alias("low_count"),
+            (F.max("n") == F.max("key_last_n")).alias("ongoing"),
+        )
+        .select("key", "start_ms", "end_ms", "windows", "peak_count", "low_count", "ongoing")
     )
