@@ -110,12 +110,62 @@ def score_series(counts, state: DetectorState | None, cfg: DetectorConfig):
     """Score one key's counts, already in time order, from ``state``.
 
     Returns ``(final_state, columns)`` where ``columns`` maps each name of
-    :data:`SCORE_FIELDS` to a list with one value per count.
+    :data:`SCORE_FIELDS` to a list with one value per count. This is
+    :func:`step` applied along the series, written as one loop with the same
+    expressions (the tests hold the two to identical results) because it is
+    the engine's hot path.
     """
-    cols = {name: [] for name in SCORE_FIELDS}
-    appenders = [cols[name].append for name in SCORE_FIELDS]
+    limit = cfg.warmup_limit
+    alpha = cfg.alpha
+    beta = cfg.beta
+    threshold = cfg.threshold_pct
+    exp = math.exp
+    sqrt = math.sqrt
+    out_n, out_warm, out_exp, out_w = [], [], [], []
+    out_m, out_q, out_sd, out_pred, out_anom, out_alert = [], [], [], [], [], []
+    if state is None:
+        n, m, q, prev_anomaly = 0, 0.0, 0.0, False
+    else:
+        n, m, q, prev_anomaly = state
     for x in counts:
-        state, fields = step(state, int(x), cfg)
-        for append, value in zip(appenders, fields):
-            append(value)
-    return state, cols
+        x = int(x)
+        if x < 1:
+            raise ValueError(f"window counts must be at least 1, got {x}")
+        if n == 0:
+            expected = None
+            prev_mean = float(x)
+            prev_sq = float(x * x)
+        else:
+            expected = int(m)
+            prev_mean = m
+            prev_sq = q
+        n += 1
+        if n < limit:
+            a = 0.0 if n == 1 else 1.0
+            anomaly = False
+        else:
+            z = (x - prev_mean) / prev_mean
+            a = alpha * (1 - beta * (exp(z * z / -2) / SQRT_TWO_PI))
+            anomaly = expected is not None and abs(x - expected) * 100 > threshold * expected
+        m = a * prev_mean + (1 - a) * x
+        q = a * prev_sq + (1 - a) * (x * x)
+        variance = q - m * m
+        out_n.append(n)
+        out_warm.append(n < limit)
+        out_exp.append(expected)
+        out_w.append(a)
+        out_m.append(m)
+        out_q.append(q)
+        out_sd.append(sqrt(variance) if variance > 0 else 0.0)
+        out_pred.append(int(m))
+        out_anom.append(anomaly)
+        out_alert.append(anomaly and not prev_anomaly)
+        prev_anomaly = anomaly
+    cols = dict(
+        zip(
+            SCORE_FIELDS,
+            (out_n, out_warm, out_exp, out_w, out_m, out_q, out_sd, out_pred, out_anom, out_alert),
+        )
+    )
+    final = DetectorState(n, m, q, prev_anomaly) if n else state
+    return final, cols

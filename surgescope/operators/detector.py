@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgescope.config import DEFAULT_CONFIG, DetectorConfig
-from surgescope.functions.model import SCORE_FIELDS, DetectorState, step
+from surgescope.functions.model import SCORE_FIELDS, DetectorState, score_series
+from surgescope.session import ship_package
 from surgescope.sources.schemas import SCORED
 
 SCORED_COLUMNS = [f.name for f in SCORED.fields]
@@ -42,41 +43,47 @@ def _scored_frame(keys, starts, counts, cols) -> pd.DataFrame:
 
 
 def _ordered_scan(cfg: DetectorConfig):
-    """Fold sorted ``(key, seed?, window)`` rows into scored windows."""
+    """Fold sorted ``(key, seed?, window)`` rows into scored windows.
+
+    Each Arrow batch is cut into runs of one key; a run is folded in one call
+    from the state carried over (from the previous batch when the key
+    continues, or from a seed row when one leads the run).
+    """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = object()
+        current = None
         state: DetectorState | None = None
         for pdf in batches:
             keys = pdf["key"].tolist()
             starts = pdf["window_start_ms"].tolist()
             counts = pdf["window_count"].tolist()
-            if "is_seed" in pdf.columns:
+            seeded = "is_seed" in pdf.columns
+            if seeded:
                 seeds = pdf["is_seed"].tolist()
-                seed_n = pdf["seed_n"].tolist()
-                seed_mean = pdf["seed_mean"].tolist()
-                seed_sq = pdf["seed_mean_sq"].tolist()
-                seed_anom = pdf["seed_in_anomaly"].tolist()
-            else:
-                seeds = [False] * len(keys)
+                seed_rows = pdf[["seed_n", "seed_mean", "seed_mean_sq", "seed_in_anomaly"]].to_numpy(object)
             out_keys, out_starts, out_counts = [], [], []
             cols = {name: [] for name in SCORE_FIELDS}
-            appenders = [cols[name].append for name in SCORE_FIELDS]
-            for i, key in enumerate(keys):
+            i, total = 0, len(keys)
+            while i < total:
+                key = keys[i]
                 if key != current:
                     current = key
                     state = None
-                if seeds[i]:
-                    state = DetectorState(
-                        int(seed_n[i]), float(seed_mean[i]), float(seed_sq[i]), bool(seed_anom[i])
-                    )
+                if seeded and seeds[i]:
+                    sn, sm, sq, sa = seed_rows[i]
+                    state = DetectorState(int(sn), float(sm), float(sq), bool(sa))
+                    i += 1
                     continue
-                state, fields = step(state, counts[i], cfg)
-                out_keys.append(key)
-                out_starts.append(starts[i])
-                out_counts.append(counts[i])
-                for append, value in zip(appenders, fields):
-                    append(value)
+                j = i + 1
+                while j < total and keys[j] == key and not (seeded and seeds[j]):
+                    j += 1
+                state, part = score_series(counts[i:j], state, cfg)
+                out_keys.extend(keys[i:j])
+                out_starts.extend(starts[i:j])
+                out_counts.extend(counts[i:j])
+                for name in SCORE_FIELDS:
+                    cols[name].extend(part[name])
+                i = j
             if out_keys:
                 yield _scored_frame(out_keys, out_starts, out_counts, cols)
 
@@ -106,6 +113,7 @@ def score(
         from surgescope.streaming.detector import score_stream
 
         return score_stream(counts, config)
+    ship_package(counts.sparkSession)
     rows = counts.select(
         F.col("key").cast("string"),
         F.col("window_start_ms").cast("long"),

@@ -8,6 +8,7 @@ setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -67,3 +68,35 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under :func:`shared_dir` for one run of ``job``."""
     return join(shared_dir(spark), "surgescope", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per SparkContext.
+
+    The detector's scan, its stream processor and the sink fan-out run Python
+    code on executors, which must import this package. When it is not
+    installed there, the package is zipped from where the driver loaded it
+    and distributed with ``addPyFile``, Spark's own mechanism for shipping
+    Python code to every executor, and added to the path of the Python
+    processes Spark starts for streaming queries on the driver.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_surgescope_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="surgescope-pkg-"), "surgescope.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    sc.addPyFile(archive)
+    # Driver-side Python runners of streaming queries (the sink fan-out and
+    # the stateful processor's set-up) take their path from the environment.
+    paths = [archive] + [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    sc.environment["PYTHONPATH"] = os.pathsep.join(paths)
+    sc._surgescope_shipped = True

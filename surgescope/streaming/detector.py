@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from surgescope.config import DEFAULT_CONFIG, DetectorConfig
 from surgescope.functions.model import SCORE_FIELDS, DetectorState, score_series
+from surgescope.session import ship_package
 from surgescope.sources.schemas import SCORED
 
 STATE_SCHEMA = "n long, mean double, mean_sq double, in_anomaly boolean"
@@ -34,17 +36,19 @@ class DetectorProcessor(StatefulProcessor):
         self.state = handle.getValueState("detector", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(
-            "window_start_ms", kind="stable"
-        )
+        frames = list(rows)
+        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        order = np.argsort(batch["window_start_ms"].to_numpy(), kind="stable")
+        starts = batch["window_start_ms"].to_numpy()[order]
+        counts = batch["window_count"].to_numpy()[order]
         stored = self.state.get()
         start = DetectorState(int(stored[0]), float(stored[1]), float(stored[2]), bool(stored[3])) if stored else None
-        final, cols = score_series(batch["window_count"].tolist(), start, self.config)
+        final, cols = score_series(counts.tolist(), start, self.config)
         self.state.update((final.n, final.mean, final.mean_sq, final.in_anomaly))
         data = {
-            "key": [key[0]] * len(batch),
-            "window_start_ms": batch["window_start_ms"].tolist(),
-            "window_count": batch["window_count"].tolist(),
+            "key": [key[0]] * len(starts),
+            "window_start_ms": starts,
+            "window_count": counts,
         }
         for name in SCORE_FIELDS:
             data[name] = pd.array(cols[name], dtype="Int64") if name == "expected" else cols[name]
@@ -56,6 +60,7 @@ class DetectorProcessor(StatefulProcessor):
 
 def score_stream(counts: DataFrame, config: DetectorConfig = DEFAULT_CONFIG) -> DataFrame:
     """Score a stream of closed ``(key, window_start_ms, window_count)`` rows."""
+    ship_package(counts.sparkSession)
     return counts.groupBy("key").transformWithStateInPandas(
         statefulProcessor=DetectorProcessor(config),
         outputStructType=SCORED,

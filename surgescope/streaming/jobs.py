@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from surgescope.config import DEFAULT_CONFIG, DEFAULT_WINDOW_MS, DetectorConfig
 from surgescope.operators.binding import bind_events
 from surgescope.operators.windows import window_counts
-from surgescope.session import run_dir
+from surgescope.session import run_dir, ship_package
 from surgescope.sources.schemas import TABLE_SCHEMAS
 from surgescope.streaming.detector import score_stream
 from surgescope.operators import messages as msg
@@ -81,6 +81,7 @@ def staged_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def sink_query(result: DataFrame, run: StreamRun, sinks):
     """Writer sending every micro-batch of ``result`` to ``sinks``."""
+    ship_package(result.sparkSession)
     return (
         result.writeStream.foreachBatch(fanout(run.sinks, sinks))
         .option("checkpointLocation", run.checkpoint)

@@ -97,3 +97,21 @@ def test_config_validation():
         DetectorConfig(warmup_limit=1)
     cols = score_series([10] * 4 + [20], None, DetectorConfig(warmup_limit=5))[1]
     assert cols["is_anomaly"] == [False] * 4 + [True]
+
+
+def test_series_loop_equals_step_by_step():
+    import random
+
+    rng = random.Random(5)
+    for trial in range(50):
+        counts = [rng.choice([1, 2, 3, 9, 10, 11, 70, 99, 100, 131, 5000]) for _ in range(rng.randrange(1, 40))]
+        cfg = DetectorConfig(warmup_limit=rng.choice([2, 3, 10]))
+        state = None
+        expected = {name: [] for name in run([1])}
+        for x in counts:
+            state, fields = step(state, x, cfg)
+            for name, value in zip(expected, fields):
+                expected[name].append(value)
+        final, cols = score_series(counts, None, cfg)
+        assert cols == expected
+        assert final == state
