@@ -153,21 +153,13 @@ def score(
 def state_after(scored: DataFrame) -> DataFrame:
     """Each key's detector state after its last scored window.
 
-    One aggregation with ``max_by`` on the window start: no sort of a key's
-    history and no second pass.
+    One hash aggregation with a ``max_by`` per field on the window start: no
+    sort of a key's history and no second pass.
     """
-    last = F.max_by(
-        F.struct("n", "mean", "mean_sq", "is_anomaly"), F.col("window_start_ms")
-    )
-    return (
-        scored.groupBy("key")
-        .agg(F.max("window_start_ms").alias("last_window_start_ms"), last.alias("s"))
-        .select(
-            "key",
-            "last_window_start_ms",
-            F.col("s.n").alias("windows_seen"),
-            F.col("s.mean").alias("mean"),
-            F.col("s.mean_sq").alias("mean_sq"),
-            F.col("s.is_anomaly").alias("in_anomaly"),
-        )
+    return scored.groupBy("key").agg(
+        F.max("window_start_ms").alias("last_window_start_ms"),
+        F.max_by("n", "window_start_ms").alias("windows_seen"),
+        F.max_by("mean", "window_start_ms").alias("mean"),
+        F.max_by("mean_sq", "window_start_ms").alias("mean_sq"),
+        F.max_by("is_anomaly", "window_start_ms").alias("in_anomaly"),
     )

@@ -16,10 +16,16 @@ SERIES_COUNT, SERIES_PREDICTION, SERIES_ALERT = "count", "prediction", "alert"
 
 
 def current_published(published: DataFrame) -> DataFrame:
-    """The latest batch's row for every triple; retried copies count once."""
-    latest = F.max_by(F.struct("value", "batch_id", "written_ms"), F.col("batch_id"))
-    return published.groupBy(*TRIPLE).agg(latest.alias("r")).select(
-        *TRIPLE, "r.value", "r.batch_id", "r.written_ms"
+    """The latest batch's row for every triple; retried copies count once.
+
+    One ``max_by`` per column keeps every aggregation buffer fixed-width, so
+    Spark plans a hash aggregate with map-side combining (rows sharing the
+    largest ``batch_id`` are copies, so the columns stay consistent).
+    """
+    return published.groupBy(*TRIPLE).agg(
+        F.max_by("value", "batch_id").alias("value"),
+        F.max("batch_id").alias("batch_id"),
+        F.max_by("written_ms", "batch_id").alias("written_ms"),
     )
 
 

@@ -56,21 +56,15 @@ def daily_totals(scored: DataFrame) -> DataFrame:
 
 
 def latest_windows(scored: DataFrame) -> DataFrame:
-    """Each key's latest window with its count, position, prediction and flags."""
-    last = F.max_by(
-        F.struct("window_count", "n", "prediction", "is_warmup", "is_anomaly"),
-        F.col("window_start_ms"),
-    )
+    """Each key's latest window with its count, position, prediction and flags.
+
+    One ``max_by`` per column on the (unique) window start keeps the
+    aggregation hash-based and combined map-side.
+    """
+    fields = ["window_count", "n", "prediction", "is_warmup", "is_anomaly"]
     return scored.groupBy("key").agg(
-        F.max("window_start_ms").alias("window_start_ms"), last.alias("s")
-    ).select(
-        "key",
-        "window_start_ms",
-        F.col("s.window_count").alias("window_count"),
-        F.col("s.n").alias("n"),
-        F.col("s.prediction").alias("prediction"),
-        F.col("s.is_warmup").alias("is_warmup"),
-        F.col("s.is_anomaly").alias("is_anomaly"),
+        F.max("window_start_ms").alias("window_start_ms"),
+        *[F.max_by(c, "window_start_ms").alias(c) for c in fields],
     )
 
 
