@@ -24,13 +24,12 @@ def usable_count_rows(rows: DataFrame) -> DataFrame:
 def merge_counts(rows: DataFrame) -> DataFrame:
     """``(key, window_start_ms, window_count, collectors, last_emitted_ms)``.
 
-    Rows are hash-partitioned once on address and minute; picking each
-    collector's latest report and summing over collectors both run inside
-    those partitions, so the feed is shuffled once.
+    Two hash aggregations, each combined map-side before its shuffle: each
+    collector's latest report per address and minute (resent copies collapse
+    where they are read), then the sum over collectors.
     """
     latest = (
         usable_count_rows(rows)
-        .repartition(*SLOT)
         .groupBy("collector", *SLOT)
         .agg(
             F.max("emitted_ms").alias("emitted_ms"),

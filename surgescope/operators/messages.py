@@ -83,10 +83,11 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
 def message_window_counts(parsed: DataFrame, size=DEFAULT_WINDOW_MS) -> DataFrame:
     """Window counts of valid parsed messages, each log position counted once.
 
-    Copies of a position carry the same event, so they share key and window.
-    Rows are hash-partitioned once on ``(key, window)``; both the collapse of
-    copies and the count then run inside those partitions with no further
-    shuffle, and no payload text crosses the network.
+    Two aggregations, each combined map-side before its shuffle: first one
+    row per log position (copies of a position carry the same event, so any
+    copy's key and window stand for all), then a count per key and window. A
+    message delivered many times collapses before it crosses the network, and
+    a hot key's windows spread over partitions. No payload text is shuffled.
     """
     size_ms = duration_ms(size)
     events = parsed.where(F.col("reason").isNull()).select(
@@ -94,13 +95,10 @@ def message_window_counts(parsed: DataFrame, size=DEFAULT_WINDOW_MS) -> DataFram
         floor_to(F.col("timestamp_ms"), size_ms).alias("window_start_ms"),
         *POSITION,
     )
-    return (
-        events.repartition("key", "window_start_ms")
-        .groupBy("key", "window_start_ms", *POSITION)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy("key", "window_start_ms")
-        .agg(F.count(F.lit(1)).alias("window_count"))
+    once = events.groupBy(*POSITION).agg(
+        F.any_value("key").alias("key"), F.any_value("window_start_ms").alias("window_start_ms")
     )
+    return once.groupBy("key", "window_start_ms").agg(F.count(F.lit(1)).alias("window_count"))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
