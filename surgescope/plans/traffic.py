@@ -44,6 +44,29 @@ def scored_traffic(spark: SparkSession, data_dir: str, size=DEFAULT_WINDOW_MS) -
     return detect(traffic(spark, data_dir), size=size)
 
 
+def event_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw events, read with the explicit traffic schema."""
+    return traffic(spark, data_dir)
+
+
+def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events bound to the detector: ``(key, ts_ms)``, unusable rows dropped."""
+    return bind_events(traffic(spark, data_dir))
+
+
+def sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write counts, predictions and alerts from one scored frame and report
+    ``(sink, rows)`` for each written table."""
+    paths = write_outputs(spark, scored_traffic(spark, data_dir), run_dir(spark, "sink-fanout"))
+    parts = [
+        spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("sink"), "rows"
+        )
+        for name in ("counts", "predictions", "alerts")
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per target address and one-second window."""
     return traffic_counts_per_window(spark, data_dir)
