@@ -39,13 +39,3 @@ def read_events(
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables from ``data_dir`` with its declared schema."""
     return read_events(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
-
-
-def read_table_stream(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Read a known table of ``data_dir`` as a file stream."""
-    options = {"pathGlobFilter": f"{name}.parquet"}
-    if max_files_per_trigger:
-        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    return read_events(spark, data_dir, TABLE_SCHEMAS[name], streaming=True, options=options)

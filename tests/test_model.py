@@ -1,8 +1,11 @@
 """The detector's arithmetic on hand-worked series."""
 
 import math
+import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from surgescope.config import DEFAULT_CONFIG, DetectorConfig
 from surgescope.functions.model import score_series, step
@@ -100,8 +103,6 @@ def test_config_validation():
 
 
 def test_series_loop_equals_step_by_step():
-    import random
-
     rng = random.Random(5)
     for trial in range(50):
         counts = [rng.choice([1, 2, 3, 9, 10, 11, 70, 99, 100, 131, 5000]) for _ in range(rng.randrange(1, 40))]
@@ -115,3 +116,23 @@ def test_series_loop_equals_step_by_step():
         final, cols = score_series(counts, None, cfg)
         assert cols == expected
         assert final == state
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(min_value=1, max_value=100_000), min_size=1, max_size=60))
+def test_detector_laws(counts):
+    _, cols = score_series(counts, None, DEFAULT_CONFIG)
+    limit = DEFAULT_CONFIG.warmup_limit
+    for i, x in enumerate(counts):
+        seen = counts[: i + 1]
+        assert min(seen) - 1e-9 <= cols["mean"][i] <= max(seen) + 1e-9
+        assert cols["stddev"][i] >= 0
+        assert cols["prediction"][i] >= 1
+        if i + 1 < limit:
+            assert not cols["is_anomaly"][i]
+            assert cols["prediction"][i] == counts[0]
+        if cols["is_alert"][i]:
+            assert cols["is_anomaly"][i]
+            assert i == 0 or not cols["is_anomaly"][i - 1]
+    runs = sum(1 for i, a in enumerate(cols["is_anomaly"]) if a and (i == 0 or not cols["is_anomaly"][i - 1]))
+    assert sum(cols["is_alert"]) == runs
