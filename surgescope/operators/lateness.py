@@ -9,10 +9,10 @@ to see all rows:
 1. one row per distinct arrival time with the largest event time (an ordinary
    aggregation, combined map-side);
 2. exclusive running maxima inside each second, each second's maxima inside
-   its hour, each hour inside its day, and finally over days. Each level is a
-   window partitioned by the level above; only the last one is global, and it
-   has one row per day of arrivals;
-3. the watermark seen by an arrival time is the largest of its four prefixes.
+   its day (at most 86,400 rows per partition), and finally over days. Each
+   level is a window partitioned by the level above; only the last one is
+   global, and it has one row per day of arrivals;
+3. the watermark seen by an arrival time is the largest of its three prefixes.
 
 Raw rows are pre-aggregated to ``(key, arrival, window)`` before they are
 joined to the per-arrival watermark, and the join runs with adaptive skew
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgescope.config import DEFAULT_WINDOW_MS
-from surgescope.functions.timecols import DAY_MS, HOUR_MS, duration_ms, floor_to
+from surgescope.functions.timecols import DAY_MS, duration_ms, floor_to
 
 _PREV = Window.unboundedPreceding
 
@@ -45,26 +45,17 @@ def arrival_watermarks(events: DataFrame, arrival: str = "received_ms", time: st
     in_sec = _exclusive_prefix_max(per_ms, "sec", "arrival", "g", "p_ms")
 
     secs = per_ms.groupBy("sec").agg(F.max("g").alias("g")).withColumn(
-        "hour", floor_to(F.col("sec"), HOUR_MS)
+        "day", floor_to(F.col("sec"), DAY_MS)
     )
-    in_hour = _exclusive_prefix_max(secs, "hour", "sec", "g", "p_sec")
+    in_day = _exclusive_prefix_max(secs, "day", "sec", "g", "p_sec")
 
-    hours = secs.groupBy("hour").agg(F.max("g").alias("g")).withColumn(
-        "day", floor_to(F.col("hour"), DAY_MS)
-    )
-    in_day = _exclusive_prefix_max(hours, "day", "hour", "g", "p_hour")
-
-    days = hours.groupBy("day").agg(F.max("g").alias("g"))
+    days = secs.groupBy("day").agg(F.max("g").alias("g"))
     over_days = _exclusive_prefix_max(days, None, "day", "g", "p_day")
 
     return (
-        in_sec.join(in_hour.select("sec", "hour", "p_sec"), "sec")
-        .join(in_day.select("hour", "day", "p_hour"), "hour")
+        in_sec.join(in_day.select("sec", "day", "p_sec"), "sec")
         .join(over_days.select("day", "p_day"), "day")
-        .select(
-            "arrival",
-            F.greatest("p_ms", "p_sec", "p_hour", "p_day").alias("watermark"),
-        )
+        .select("arrival", F.greatest("p_ms", "p_sec", "p_day").alias("watermark"))
     )
 
 
