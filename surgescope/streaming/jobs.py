@@ -9,36 +9,34 @@ and return what the sinks hold.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgescope.config import DEFAULT_CONFIG, DEFAULT_WINDOW_MS, DetectorConfig
+from surgescope.operators import messages as msg
 from surgescope.operators.binding import bind_events
+from surgescope.operators.count_feed import usable_count_rows
 from surgescope.operators.windows import window_counts
 from surgescope.session import run_dir, ship_package
-from surgescope.sources.schemas import TABLE_SCHEMAS
-from surgescope.streaming.detector import score_stream
-from surgescope.operators import messages as msg
-from surgescope.operators.count_feed import usable_count_rows
 from surgescope.sources.readers import read_table
-from surgescope.sources.schemas import TRAFFIC_COUNTS
+from surgescope.sources.schemas import TABLE_SCHEMAS, TRAFFIC_COUNTS
+from surgescope.sources.storage import join, list_names
+from surgescope.streaming.detector import score_stream
 from surgescope.streaming.replay import (
-    replay_glob,
     MARKER_KEY,
     MARKER_MS,
     drop_marker,
     ensure_rocksdb,
     marker_stream,
     replay_bounds,
+    replay_glob,
     run_available,
     stage_replay,
     with_marker,
 )
 from surgescope.streaming.sinks import COUNT_SINKS, DETECTION_SINKS, fanout, read_sink
-from surgescope.sources.storage import join, list_names
 
 
 @dataclass
@@ -135,12 +133,10 @@ def last_batch(spark: SparkSession, run: StreamRun) -> int:
 
 
 def sink_rows(spark: SparkSession, run: StreamRun, sink: str) -> DataFrame:
+    """Every row a sink of ``run`` holds."""
     return read_sink(spark, run.sinks, sink).drop("batch_id")
 
 
-Binder = Callable[[DataFrame], DataFrame]
-
-
 def _traffic_bound(stream: DataFrame) -> DataFrame:
     return bind_events(stream, "target_ip", "timestamp_ms")
 
@@ -240,8 +236,6 @@ def stream_late_drop(spark: SparkSession, data_dir: str, pieces: int = 8) -> Dat
     window with ``dropped_rows > 0`` (``emitted_count`` 0 when the stream
     emitted nothing for it).
     """
-    from surgescope.operators.windows import window_counts as count_windows
-
     run = StreamRun(run_dir(spark, "stream-late-drop"))
     staged = join(run.root, "input")
     table = read_table(spark, data_dir, "traffic")
@@ -249,7 +243,7 @@ def stream_late_drop(spark: SparkSession, data_dir: str, pieces: int = 8) -> Dat
     bound = bind_events(staged_stream(spark, staged, "traffic"), "target_ip", "timestamp_ms")
     replay(spark, detection_query(spark, bound, run, detect=False), run)
     emitted = sink_rows(spark, run, "counts").withColumnRenamed("window_count", "emitted_count")
-    full = count_windows(bind_events(table))
+    full = window_counts(bind_events(table))
     k = ["key", "window_start_ms"]
     return (
         full.join(emitted, k, "left")
