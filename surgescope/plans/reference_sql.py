@@ -185,6 +185,103 @@ SELECT scenario_id, i AS epoch, CAST(CASE kind
   AS event_count
 FROM epochs"""
 
+EVENT_TIME_SQL = """
+SELECT target_ip AS key, timestamp_ms AS ts_ms FROM traffic
+WHERE target_ip IS NOT NULL AND timestamp_ms IS NOT NULL"""
+
+PREDICTIONS_SQL = TRAFFIC_SCORED + """
+SELECT key, window_start_ms, prediction FROM scored"""
+
+WARMUP_PHASE_SQL = TRAFFIC_SCORED + """
+SELECT key, window_start_ms, n, is_warmup FROM scored"""
+
+ADAPTIVE_WEIGHT_SQL = TRAFFIC_SCORED + """
+SELECT key, window_start_ms, weight FROM scored"""
+
+MOVING_MEAN_SQL = TRAFFIC_SCORED + """
+SELECT key, window_start_ms, mean, prediction FROM scored"""
+
+MOVING_STDDEV_SQL = TRAFFIC_SCORED + """
+SELECT key, window_start_ms, stddev FROM scored"""
+
+ANOMALY_FLAGS_SQL = TRAFFIC_SCORED + """
+SELECT key, window_start_ms, window_count, expected, is_anomaly FROM scored"""
+
+ALERT_LATCH_SQL = TRAFFIC_SCORED + """
+SELECT key, window_start_ms, is_alert FROM scored"""
+
+REPORT_POINTS_SQL = TRAFFIC_SCORED + """
+SELECT key, 'count' AS series, window_start_ms AS xaxis, window_count AS yaxis FROM scored
+UNION ALL SELECT key, 'prediction', window_start_ms, prediction FROM scored
+UNION ALL SELECT key, 'alert', window_start_ms, window_count FROM scored WHERE is_alert"""
+
+CURRENT_BASELINE_SQL = TRAFFIC_SCORED + """
+SELECT key, window_start_ms, window_count, n, prediction, is_warmup, is_anomaly FROM scored
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY window_start_ms DESC) = 1"""
+
+ALERTS_IN_PERIOD_SQL = TRAFFIC_SCORED + """
+SELECT key, window_start_ms, window_count FROM scored
+WHERE is_alert AND window_start_ms >= 1772496000000 AND window_start_ms < 1772582400000"""
+
+INCREMENTAL_SCORING_SQL = TRAFFIC_SCORED + """
+SELECT key, window_start_ms, window_count, n, prediction, is_anomaly, is_alert FROM scored
+WHERE window_start_ms >= 1772582400000"""
+
+TOP_ALERTING_TARGETS_SQL = TRAFFIC_SCORED + """
+SELECT CAST(row_number() OVER (ORDER BY alerts DESC, anomalies DESC, encode(key)) AS INTEGER) AS rank,
+       key, alerts, anomalies
+FROM (SELECT key, count(*) FILTER (WHERE is_alert) AS alerts,
+             count(*) FILTER (WHERE is_anomaly) AS anomalies
+      FROM scored GROUP BY key HAVING count(*) FILTER (WHERE is_alert) > 0)
+ORDER BY rank LIMIT 20"""
+
+ANOMALY_EPISODES_SQL = TRAFFIC_SCORED + """
+, runs AS (
+  SELECT *, n - row_number() OVER (PARTITION BY key ORDER BY n) AS run,
+         max(n) OVER (PARTITION BY key) AS key_last_n
+  FROM (SELECT s.*, max(n) OVER (PARTITION BY key) AS last_n FROM scored s)
+  WHERE is_anomaly
+)
+SELECT key, min(window_start_ms) AS start_ms, max(window_start_ms) AS end_ms, count(*) AS windows,
+       max(window_count) AS peak_count, min(window_count) AS low_count,
+       max(n) = max(last_n) AS ongoing
+FROM runs GROUP BY key, run"""
+
+_CURRENT_ALERTS = """
+  SELECT key, window_start_ms, value AS window_count FROM (""" + PUBLISHED_CURRENT_SQL + """)
+  WHERE series = 'alert'"""
+
+ALERT_CHANGES_SQL = TRAFFIC_SCORED + f"""
+, fresh AS (SELECT key, window_start_ms, window_count FROM scored WHERE is_alert)
+, published AS ({_CURRENT_ALERTS})
+SELECT key, window_start_ms,
+       CASE WHEN p.window_count IS NULL THEN 'new' WHEN f.window_count IS NULL THEN 'retracted'
+            ELSE 'changed' END AS change,
+       p.window_count AS published_count, f.window_count AS fresh_count
+FROM published p FULL OUTER JOIN fresh f USING (key, window_start_ms)
+WHERE p.window_count IS DISTINCT FROM f.window_count"""
+
+OUTPUTS_UPSERT_SQL = TRAFFIC_SCORED + f"""
+, fresh AS (
+  SELECT 'count' AS series, key, window_start_ms, window_count AS value FROM scored
+  UNION ALL SELECT 'prediction', key, window_start_ms, prediction FROM scored
+  UNION ALL SELECT 'alert', key, window_start_ms, window_count FROM scored WHERE is_alert
+), current AS (SELECT series, key, window_start_ms, value FROM ({PUBLISHED_CURRENT_SQL}))
+SELECT series, key, window_start_ms, coalesce(f.value, c.value) AS value
+FROM current c FULL OUTER JOIN fresh f USING (series, key, window_start_ms)"""
+
+_SCENARIO_SCORED = _scored(f"""
+  SELECT CAST(scenario_id AS VARCHAR) AS key, 1704067200000 + 1000 * epoch AS w, event_count AS x
+  FROM ({SCENARIO_EXPAND_SQL}) WHERE event_count > 0""")
+
+SCENARIO_SCORED_SQL = _SCENARIO_SCORED + """
+SELECT CAST(key AS BIGINT) AS scenario_id, (window_start_ms - 1704067200000) // 1000 AS epoch,
+       window_count, expected, prediction, is_anomaly, is_alert FROM scored"""
+
+SCENARIO_DETECTION_SQL = _SCENARIO_SCORED + """
+SELECT CAST(key AS BIGINT) AS scenario_id, (window_start_ms - 1704067200000) // 1000 AS epoch,
+       window_count FROM scored WHERE is_alert"""
+
 # Query name -> statement, for the queries whose result SQL can state.
 BY_QUERY = {
     "scored_windows": SCORED_WINDOWS_SQL,
@@ -209,4 +306,22 @@ BY_QUERY = {
     "message_redelivery_dedup": MESSAGE_REDELIVERY_DEDUP_SQL,
     "published_current": PUBLISHED_CURRENT_SQL,
     "scenario_expand": SCENARIO_EXPAND_SQL,
+    "event_time": EVENT_TIME_SQL,
+    "predictions": PREDICTIONS_SQL,
+    "warmup_phase": WARMUP_PHASE_SQL,
+    "adaptive_weight": ADAPTIVE_WEIGHT_SQL,
+    "moving_mean": MOVING_MEAN_SQL,
+    "moving_stddev": MOVING_STDDEV_SQL,
+    "anomaly_flags": ANOMALY_FLAGS_SQL,
+    "alert_latch": ALERT_LATCH_SQL,
+    "report_points": REPORT_POINTS_SQL,
+    "current_baseline": CURRENT_BASELINE_SQL,
+    "alerts_in_period": ALERTS_IN_PERIOD_SQL,
+    "incremental_scoring": INCREMENTAL_SCORING_SQL,
+    "top_alerting_targets": TOP_ALERTING_TARGETS_SQL,
+    "anomaly_episodes": ANOMALY_EPISODES_SQL,
+    "alert_changes": ALERT_CHANGES_SQL,
+    "outputs_upsert": OUTPUTS_UPSERT_SQL,
+    "scenario_scored": SCENARIO_SCORED_SQL,
+    "scenario_detection": SCENARIO_DETECTION_SQL,
 }
