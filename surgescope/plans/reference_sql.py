@@ -282,6 +282,40 @@ SCENARIO_DETECTION_SQL = _SCENARIO_SCORED + """
 SELECT CAST(key AS BIGINT) AS scenario_id, (window_start_ms - 1704067200000) // 1000 AS epoch,
        window_count FROM scored WHERE is_alert"""
 
+MESSAGE_PARSE_SQL = """
+WITH m AS (
+  SELECT msg_partition, msg_offset,
+         CASE WHEN coalesce(json_valid(payload), false) THEN payload END AS p
+  FROM traffic_messages
+), typed AS (
+  SELECT *, coalesce(json_type(p) = 'OBJECT', false) AS is_object,
+         json_type(p, '$.targetIP') AS target_type,
+         json_type(p, '$.timestampInMilliseconds') AS time_type,
+         json_type(p, '$.sourceIP') AS source_type
+  FROM m
+), checked AS (
+  SELECT *, CASE WHEN NOT is_object THEN 'malformed'
+                 WHEN target_type IS NULL OR target_type <> 'VARCHAR' THEN 'missing_target'
+                 WHEN time_type IS NULL OR time_type = 'NULL' THEN 'missing_time'
+                 WHEN time_type NOT IN ('BIGINT', 'UBIGINT') THEN 'bad_time' END AS reason
+  FROM typed
+)
+SELECT msg_partition, msg_offset,
+       CASE WHEN reason IS NULL AND source_type = 'VARCHAR'
+            THEN json_extract_string(p, '$.sourceIP') END AS source_ip,
+       CASE WHEN reason IS NULL THEN json_extract_string(p, '$.targetIP') END AS target_ip,
+       CASE WHEN reason IS NULL THEN CAST(json_extract(p, '$.timestampInMilliseconds') AS BIGINT) END
+         AS timestamp_ms,
+       reason
+FROM checked"""
+
+MESSAGE_ANOMALY_DETECTION_SQL = _scored(f"""
+  SELECT target_ip AS key, timestamp_ms - (timestamp_ms % 1000 + 1000) % 1000 AS w, count(*) AS x
+  FROM (SELECT DISTINCT msg_partition, msg_offset, target_ip, timestamp_ms
+        FROM ({MESSAGE_PARSE_SQL}) WHERE reason IS NULL)
+  GROUP BY 1, 2""") + """
+SELECT key, window_start_ms, window_count FROM scored WHERE is_alert"""
+
 # Query name -> statement, for the queries whose result SQL can state.
 BY_QUERY = {
     "scored_windows": SCORED_WINDOWS_SQL,
@@ -307,6 +341,8 @@ BY_QUERY = {
     "published_current": PUBLISHED_CURRENT_SQL,
     "scenario_expand": SCENARIO_EXPAND_SQL,
     "event_time": EVENT_TIME_SQL,
+    "message_parse": MESSAGE_PARSE_SQL,
+    "message_anomaly_detection": MESSAGE_ANOMALY_DETECTION_SQL,
     "predictions": PREDICTIONS_SQL,
     "warmup_phase": WARMUP_PHASE_SQL,
     "adaptive_weight": ADAPTIVE_WEIGHT_SQL,
