@@ -316,6 +316,24 @@ MESSAGE_ANOMALY_DETECTION_SQL = _scored(f"""
   GROUP BY 1, 2""") + """
 SELECT key, window_start_ms, window_count FROM scored WHERE is_alert"""
 
+EVENT_SOURCE_SQL = """
+SELECT source_ip, target_ip, timestamp_ms, received_ms FROM traffic"""
+
+_LAST_EVENT = """(SELECT max(timestamp_ms) FROM traffic WHERE target_ip IS NOT NULL)"""
+
+STREAM_WATERMARK_SQL = f"""
+SELECT key, w AS window_start_ms, x AS window_count FROM ({_traffic_counts(1000)})
+WHERE w + 1000 <= {_LAST_EVENT}"""
+
+STREAM_FLUSH_SQL = f"""
+SELECT key, w AS window_start_ms, x AS window_count FROM ({_traffic_counts(1000)})
+WHERE w + 1000 > {_LAST_EVENT}"""
+
+SINK_FANOUT_SQL = TRAFFIC_SCORED + """
+SELECT 'counts' AS sink, count(*) AS rows FROM scored
+UNION ALL SELECT 'predictions', count(*) FROM scored
+UNION ALL SELECT 'alerts', count(*) FROM scored WHERE is_alert"""
+
 # Query name -> statement, for the queries whose result SQL can state.
 BY_QUERY = {
     "scored_windows": SCORED_WINDOWS_SQL,
@@ -341,6 +359,8 @@ BY_QUERY = {
     "published_current": PUBLISHED_CURRENT_SQL,
     "scenario_expand": SCENARIO_EXPAND_SQL,
     "event_time": EVENT_TIME_SQL,
+    "event_source": EVENT_SOURCE_SQL,
+    "sink_fanout": SINK_FANOUT_SQL,
     "message_parse": MESSAGE_PARSE_SQL,
     "message_anomaly_detection": MESSAGE_ANOMALY_DETECTION_SQL,
     "predictions": PREDICTIONS_SQL,
