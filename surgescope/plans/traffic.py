@@ -67,9 +67,9 @@ def sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per target address and one-second window."""
-    return traffic_counts_per_window(spark, data_dir)
+def window_counts(spark: SparkSession, data_dir: str, size=DEFAULT_WINDOW_MS) -> DataFrame:
+    """Events per target address and tumbling window (one second by default)."""
+    return traffic_counts_per_window(spark, data_dir, size)
 
 
 def scored_windows(spark: SparkSession, data_dir: str) -> DataFrame:

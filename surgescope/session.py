@@ -13,7 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
-from surgescope.sources.storage import join
+from surgescope.sources.storage import join, write_bytes
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -75,28 +75,33 @@ def ship_package(spark: SparkSession) -> None:
 
     The detector's scan, its stream processor and the sink fan-out run Python
     code on executors, which must import this package. When it is not
-    installed there, the package is zipped from where the driver loaded it
-    and distributed with ``addPyFile``, Spark's own mechanism for shipping
-    Python code to every executor, and added to the path of the Python
-    processes Spark starts for streaming queries on the driver.
+    installed there, the package is zipped in memory from where the driver
+    loaded it, written to the shared folder and distributed with
+    ``addPyFile``, Spark's own mechanism for shipping Python code to every
+    executor. Spark's copy on the driver is also put on the path of the
+    Python processes it starts there for streaming queries.
     """
+    import io
     import zipfile
 
+    from pyspark import SparkFiles
+
     sc = spark.sparkContext
     if getattr(sc, "_surgescope_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="surgescope-pkg-"), "surgescope.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(package_dir):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, root))
+    archive = join(run_dir(spark, "package"), "surgescope.zip")
+    write_bytes(spark, archive, buffer.getvalue())
     sc.addPyFile(archive)
-    # Driver-side Python runners of streaming queries (the sink fan-out and
-    # the stateful processor's set-up) take their path from the environment.
-    paths = [archive] + [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    driver_copy = os.path.join(SparkFiles.getRootDirectory(), "surgescope.zip")
+    paths = [driver_copy] + [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
     sc.environment["PYTHONPATH"] = os.pathsep.join(paths)
     sc._surgescope_shipped = True

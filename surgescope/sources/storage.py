@@ -39,3 +39,13 @@ def join(base: str, *parts: str) -> str:
     for part in parts:
         path = f"{path}/{part.strip('/')}"
     return path
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create (or replace) the file ``path`` holding ``data``."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()

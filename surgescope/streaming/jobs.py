@@ -142,10 +142,11 @@ def _traffic_bound(stream: DataFrame) -> DataFrame:
 
 
 def _traffic_replay(
-    spark: SparkSession, data_dir: str, job: str, detect: bool, flush: bool = True
+    spark: SparkSession, data_dir: str, job: str, detect: bool, flush: bool = True, delay=0
 ) -> tuple[StreamRun, int]:
     run = StreamRun(run_dir(spark, job))
-    writer = detection_query(spark, _traffic_bound(table_stream(spark, data_dir, "traffic")), run, detect=detect)
+    bound = _traffic_bound(table_stream(spark, data_dir, "traffic"))
+    writer = detection_query(spark, bound, run, delay=delay, detect=detect)
     before = replay(spark, writer, run, flush)
     return run, before
 
@@ -156,9 +157,10 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink_rows(spark, run, "counts")
 
 
-def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the windows the shared watermark closed; no end-of-input flush."""
-    run, _ = _traffic_replay(spark, data_dir, "stream-watermark", detect=False, flush=False)
+def stream_watermark(spark: SparkSession, data_dir: str, delay=0) -> DataFrame:
+    """Only the windows the shared watermark (``delay`` behind the largest
+    event time) closed; no end-of-input flush."""
+    run, _ = _traffic_replay(spark, data_dir, "stream-watermark", detect=False, flush=False, delay=delay)
     return sink_rows(spark, run, "counts")
 
 
@@ -176,9 +178,10 @@ def stream_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def traffic_anomaly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming detection job; returns the alerts sink after the flush."""
-    run, _ = _traffic_replay(spark, data_dir, "traffic-stream", detect=True)
+def traffic_anomaly_stream(spark: SparkSession, data_dir: str, delay=0) -> DataFrame:
+    """The streaming detection job with a watermark ``delay`` behind the
+    largest event time; returns the alerts sink after the flush."""
+    run, _ = _traffic_replay(spark, data_dir, "traffic-stream", detect=True, delay=delay)
     return sink_rows(spark, run, "alerts")
 
 
