@@ -94,3 +94,19 @@ def test_sink_fanout_counts(spark, data_root):
     rows = {r.sink: r.rows for r in jobs.stream_sink_fanout(spark, d).collect()}
     assert rows["counts"] == rows["predictions"] == traffic.window_counts(spark, d).count()
     assert rows["alerts"] == traffic.traffic_anomaly_detection(spark, d).count()
+
+
+def test_watermark_delay_holds_windows_open(spark):
+    run = jobs.StreamRun(run_dir(spark, "test-delay"))
+    staged = join(run.root, "input")
+    rows = [("s", "k", BASE + t, BASE + t) for t in (100, 1500, 2600, 5200)]
+    spark.createDataFrame(rows, TRAFFIC).coalesce(1).write.parquet(join(staged, "piece-00000"))
+    bound = bind_events(jobs.staged_stream(spark, staged, "traffic"))
+    writer = jobs.detection_query(spark, bound, run, delay="2500 milliseconds", detect=False)
+    run_available(writer)
+    closed = sorted(r.window_start_ms - BASE for r in jobs.sink_rows(spark, run, "counts").collect())
+    assert closed == [0, 1000]
+    drop_marker(spark, run.marker)
+    run_available(writer)
+    closed = sorted(r.window_start_ms - BASE for r in jobs.sink_rows(spark, run, "counts").collect())
+    assert closed == [0, 1000, 2000, 5000]
