@@ -57,9 +57,29 @@ def drop_marker(
     spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(marker_dir)
 
 
+def stream_partitions(spark: SparkSession) -> int:
+    """State partitions for a replay: the session's shuffle partitions, but
+    no more than the cluster's task slots, since a bounded replay gains
+    nothing from state stores that cannot run at the same time."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+
+
 def run_available(writer) -> None:
-    """Start a query on everything available now and wait for it to finish."""
-    query = writer.trigger(availableNow=True).start()
+    """Start a query on everything available now and wait for it to finish.
+
+    The query starts with :func:`stream_partitions` state partitions (a
+    restarted query keeps the number its checkpoint recorded); the session's
+    own setting is restored once the query has taken its copy.
+    """
+    spark = SparkSession.active()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(stream_partitions(spark)))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, previous)
     try:
         query.awaitTermination()
     finally:
