@@ -110,3 +110,15 @@ def test_watermark_delay_holds_windows_open(spark):
     run_available(writer)
     closed = sorted(r.window_start_ms - BASE for r in jobs.sink_rows(spark, run, "counts").collect())
     assert closed == [0, 1000, 2000, 5000]
+
+
+def test_late_drop_report_accounts_for_every_row(spark, odd_dir):
+    report = jobs.stream_late_drop(spark, odd_dir, pieces=4).cache()
+    full = traffic.window_counts(spark, odd_dir)
+    kept = full.agg(F.sum("window_count")).first()[0]
+    dropped = report.agg(F.sum("dropped_rows")).first()[0] or 0
+    emitted_in_report = report.agg(F.sum("emitted_count")).first()[0] or 0
+    untouched = full.join(report, ["key", "window_start_ms"], "left_anti").agg(F.sum("window_count")).first()[0] or 0
+    assert dropped > 0
+    assert untouched + emitted_in_report + dropped == kept
+    assert report.where("emitted_count > window_count or dropped_rows <= 0").count() == 0
