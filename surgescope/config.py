@@ -1,9 +1,8 @@
 """Detector settings.
 
 The defaults are the detector's standard settings, which every result in this
-package is defined against; each
-one is a plain parameter so that a caller can study other settings without
-touching the algorithm.
+package is defined against; each one is a plain parameter so that a caller
+can study other settings without touching the algorithm.
 """
 
 from __future__ import annotations
