@@ -205,13 +205,12 @@ def events_stream_hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     return sink_rows(spark, run, "alerts")
 
 
-def stream_restart(spark: SparkSession, data_dir: str, pieces: int = 4, stop_after: int = 2) -> DataFrame:
-    """Stop the streaming job part-way and restart it from its checkpoint.
+def replay_with_restart(spark: SparkSession, data_dir: str, pieces: int = 4, stop_after: int = 2) -> StreamRun:
+    """Replay traffic through the streaming job, stopping part-way.
 
     The table is staged in arrival order as ``pieces`` micro-batches. The
     first run consumes the first ``stop_after`` and stops; a new query on the
-    same checkpoint consumes the rest and flushes. Returns the alerts sink,
-    which holds the same rows as one uninterrupted run.
+    same checkpoint consumes the rest and flushes. Returns the run's folders.
     """
     run = StreamRun(run_dir(spark, "stream-restart"))
     staged = join(run.root, "input")
@@ -223,10 +222,17 @@ def stream_restart(spark: SparkSession, data_dir: str, pieces: int = 4, stop_aft
         return detection_query(spark, bound, run)
 
     stage_replay(table, staged, "received_ms", pieces, only=range(stop_after), bounds=bounds)
-    run_available(query())
+    run_available(query(), continued=True)
     stage_replay(table, staged, "received_ms", pieces, only=range(stop_after, pieces), bounds=bounds)
     replay(spark, query(), run)
-    return sink_rows(spark, run, "alerts")
+    return run
+
+
+def stream_restart(spark: SparkSession, data_dir: str, pieces: int = 4, stop_after: int = 2) -> DataFrame:
+    """Alerts of a streaming run stopped part-way and restarted from its
+    checkpoint; they equal those of one uninterrupted run over the same
+    micro-batches."""
+    return sink_rows(spark, replay_with_restart(spark, data_dir, pieces, stop_after), "alerts")
 
 
 def stream_late_drop(spark: SparkSession, data_dir: str, pieces: int = 8) -> DataFrame:

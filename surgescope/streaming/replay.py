@@ -65,21 +65,32 @@ def stream_partitions(spark: SparkSession) -> int:
     return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
 
 
-def run_available(writer) -> None:
+def run_available(writer, continued: bool = False) -> None:
     """Start a query on everything available now and wait for it to finish.
 
     The query starts with :func:`stream_partitions` state partitions (a
-    restarted query keeps the number its checkpoint recorded); the session's
-    own setting is restored once the query has taken its copy.
+    restarted query keeps the number its checkpoint recorded). With
+    ``continued`` the run will be resumed later, so it stops right after its
+    last data batch: Spark filters late rows against the watermark of the
+    batch before, and a trailing empty batch would make the resumed run
+    stricter than one uninterrupted run over the same batches. The session's
+    own settings are restored once the query has taken its copy.
     """
     spark = SparkSession.active()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(stream_partitions(spark)))
+    settings = {"spark.sql.shuffle.partitions": str(stream_partitions(spark))}
+    if continued:
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         query = writer.trigger(availableNow=True).start()
     finally:
-        spark.conf.set(key, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     try:
         query.awaitTermination()
     finally:

@@ -71,9 +71,13 @@ def test_watermark_and_flush_split_the_counts(spark, data_root):
 
 def test_restart_equals_uninterrupted_run(spark, data_root):
     d = f"{data_root}/sf0.001"
-    restarted = jobs.stream_restart(spark, d, pieces=4, stop_after=2)
-    whole = jobs.stream_restart(spark, d, pieces=4, stop_after=4)
-    assert sorted(restarted.collect()) == sorted(whole.collect())
+    restarted = jobs.replay_with_restart(spark, d, pieces=4, stop_after=2)
+    whole = jobs.replay_with_restart(spark, d, pieces=4, stop_after=4)
+    for sink in ("counts", "predictions", "alerts", "scored"):
+        a = jobs.sink_rows(spark, restarted, sink)
+        b = jobs.sink_rows(spark, whole, sink)
+        assert a.count() == a.dropDuplicates(["key", "window_start_ms"]).count()
+        assert sorted(a.collect()) == sorted(b.collect()), sink
 
 
 def test_feed_streams_equal_batch(spark, data_root):
