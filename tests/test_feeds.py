@@ -67,6 +67,7 @@ def test_redelivered_messages_count_once(spark):
 
 
 def test_count_feed_merge_resolves_resends_and_corrections(spark):
+    # made-up collector reports, including broken rows
     rows = [
         ("c1", "ip", 60000, 5, 100),
         ("c1", "ip", 60000, 5, 100),  # resend
@@ -118,6 +119,7 @@ def test_512_epoch_scenario(spark):
 
 
 def test_published_current_changes_and_upsert(spark):
+    # made-up published rows with a retried copy and a backfill
     published = spark.createDataFrame(
         [
             ("alert", "k", 1000, 5, 1, 10),

@@ -9,6 +9,7 @@ from surgescope.sources.schemas import TRAFFIC
 
 
 def test_json_and_csv_sources_bind_alike(spark, tmp_path):
+    # made-up events: two for one address, one without a target
     rows = [("10.0.0.9", "10.0.0.1", 1500, 1501), ("10.0.0.9", "10.0.0.1", 1999, 2000), ("x", None, 5, 6)]
     jdir = tmp_path / "json"
     jdir.mkdir()

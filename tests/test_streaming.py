@@ -20,6 +20,7 @@ BASE = 1704067200000
 def test_late_rows_and_last_window(spark):
     run = jobs.StreamRun(run_dir(spark, "test-late"))
     staged = join(run.root, "input")
+    # made-up event times, one file per micro-batch
     files = [[100, 2500], [200], [300, 2100], [3500]]
     for i, times in enumerate(files):
         rows = [("s", "k", BASE + t, BASE + t) for t in times]
