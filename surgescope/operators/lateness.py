@@ -44,12 +44,14 @@ def arrival_watermarks(events: DataFrame, arrival: str = "received_ms", time: st
     per_ms = per_ms.withColumn("sec", floor_to(F.col("arrival"), 1000))
     in_sec = _exclusive_prefix_max(per_ms, "sec", "arrival", "g", "p_ms")
 
-    secs = per_ms.groupBy("sec").agg(F.max("g").alias("g")).withColumn(
+    # Each level aggregates the windowed frame of the level below, which is
+    # already partitioned by the grouping column, so no new shuffle is needed.
+    secs = in_sec.groupBy("sec").agg(F.max("g").alias("g")).withColumn(
         "day", floor_to(F.col("sec"), DAY_MS)
     )
     in_day = _exclusive_prefix_max(secs, "day", "sec", "g", "p_sec")
 
-    days = secs.groupBy("day").agg(F.max("g").alias("g"))
+    days = in_day.groupBy("day").agg(F.max("g").alias("g"))
     over_days = _exclusive_prefix_max(days, None, "day", "g", "p_day")
 
     return (

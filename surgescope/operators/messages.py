@@ -71,12 +71,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def dedup_messages(messages: DataFrame) -> DataFrame:
     """One row per log position with the number of times it was delivered.
 
-    Copies of a position are identical, so any copy's values stand for all.
+    Copies of a position are identical rows, so grouping on all four columns
+    gives one group per position; it keeps the aggregation hash-based (no
+    sort of payloads) and collapses copies map-side before the shuffle.
     """
-    return messages.groupBy(*POSITION).agg(
-        F.any_value("log_append_ms").alias("log_append_ms"),
-        F.any_value("payload").alias("payload"),
-        F.count(F.lit(1)).alias("copies"),
+    return messages.groupBy(*POSITION, "log_append_ms", "payload").agg(
+        F.count(F.lit(1)).alias("copies")
     )
 
 
@@ -84,8 +84,9 @@ def message_window_counts(parsed: DataFrame, size=DEFAULT_WINDOW_MS) -> DataFram
     """Window counts of valid parsed messages, each log position counted once.
 
     Two aggregations, each combined map-side before its shuffle: first one
-    row per log position (copies of a position carry the same event, so any
-    copy's key and window stand for all), then a count per key and window. A
+    row per log position (copies of a position carry the same event, so
+    position, key and window together are one distinct row), then a count per
+    key and window. A
     message delivered many times collapses before it crosses the network, and
     a hot key's windows spread over partitions. No payload text is shuffled.
     """
@@ -95,9 +96,7 @@ def message_window_counts(parsed: DataFrame, size=DEFAULT_WINDOW_MS) -> DataFram
         floor_to(F.col("timestamp_ms"), size_ms).alias("window_start_ms"),
         *POSITION,
     )
-    once = events.groupBy(*POSITION).agg(
-        F.any_value("key").alias("key"), F.any_value("window_start_ms").alias("window_start_ms")
-    )
+    once = events.distinct()
     return once.groupBy("key", "window_start_ms").agg(F.count(F.lit(1)).alias("window_count"))
 
 
