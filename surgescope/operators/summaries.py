@@ -46,12 +46,23 @@ def top_alerting(summary: DataFrame, k: int = 20) -> DataFrame:
 
 
 def daily_totals(scored: DataFrame) -> DataFrame:
-    """Per UTC day: windows scored, anomalies, alerts and keys that alerted."""
-    return scored.groupBy(floor_to(F.col("window_start_ms"), DAY_MS).alias("day_start_ms")).agg(
+    """Per UTC day: windows scored, anomalies, alerts and keys that alerted.
+
+    Two hash aggregations, per day and key and then per day, instead of a
+    distinct count beside the other sums (which would expand every row).
+    """
+    per_key = scored.groupBy(
+        floor_to(F.col("window_start_ms"), DAY_MS).alias("day_start_ms"), "key"
+    ).agg(
         F.count(F.lit(1)).alias("windows"),
         _flag_count("is_anomaly").alias("anomalies"),
         _flag_count("is_alert").alias("alerts"),
-        F.count_distinct(F.when(F.col("is_alert"), F.col("key"))).alias("keys_alerted"),
+    )
+    return per_key.groupBy("day_start_ms").agg(
+        F.sum("windows").alias("windows"),
+        F.sum("anomalies").alias("anomalies"),
+        F.sum("alerts").alias("alerts"),
+        F.count(F.when(F.col("alerts") > 0, True)).alias("keys_alerted"),
     )
 
 
