@@ -19,8 +19,12 @@ _UNITS_MS = {
 }
 
 
-def duration_ms(size) -> int:
-    """Window size in milliseconds from an int or a text like ``'1 hour'``."""
+def duration_ms(size, allow_zero: bool = False) -> int:
+    """Duration in milliseconds from an int or a text like ``'1 hour'``.
+
+    Window sizes must be positive; ``allow_zero`` accepts 0 (a watermark
+    delay may be zero).
+    """
     if isinstance(size, int):
         ms = size
     else:
@@ -29,8 +33,8 @@ def duration_ms(size) -> int:
         if unit not in _UNITS_MS:
             raise ValueError(f"unknown time unit in {size!r}")
         ms = int(amount) * _UNITS_MS[unit]
-    if ms <= 0:
-        raise ValueError("window size must be positive")
+    if ms < 0 or (ms == 0 and not allow_zero):
+        raise ValueError(f"duration must be positive, got {size!r}")
     return ms
 
 

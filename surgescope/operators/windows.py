@@ -27,7 +27,7 @@ def window_counts(bound: DataFrame, size=DEFAULT_WINDOW_MS, delay=0) -> DataFram
         return bound.groupBy(
             "key", floor_to(F.col("ts_ms"), size_ms).alias("window_start_ms")
         ).agg(F.count(F.lit(1)).alias("window_count"))
-    delay_ms = duration_ms(delay) if delay else 0
+    delay_ms = duration_ms(delay, allow_zero=True)
     return (
         bound.withWatermark("event_time", f"{delay_ms} milliseconds")
         .groupBy("key", F.window("event_time", f"{size_ms} milliseconds").alias("w"))

@@ -18,13 +18,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_events(
     spark: SparkSession,
     path: str,
-    schema: StructType,
+    schema: StructType | str,
     fmt: str = "parquet",
     streaming: bool = False,
     options: dict | None = None,
 ) -> DataFrame:
     """Read an event source with ``schema``; a stream when ``streaming``.
 
+    ``schema`` is a ``StructType`` or a DDL string.
+
     Any format Spark reads works (``parquet``, ``json``, ``csv``, ``orc`` ...).
     A streaming file source needs a directory: pass the directory as ``path``
     and select files with the ``pathGlobFilter`` option.
