@@ -102,12 +102,16 @@ def score(
     ``is_warmup``, ``expected``, ``weight``, ``mean``, ``mean_sq``,
     ``stddev``, ``prediction``, ``is_anomaly`` and ``is_alert``.
 
+    The input must hold one row per key and window with a count of at least
+    1 (window counts always do); a smaller count fails the job rather than
+    being dropped.
+
     ``partitions`` sets how many tasks run the scan (default: the session's
-    shuffle partitions, at most two per task slot). ``initial_state`` (columns of ``DETECTOR_STATE``, one
-    row per key)
-    continues keys from a saved state instead of starting them fresh, as a
-    daily incremental run does. Streams are scored by the stateful processor
-    in :mod:`surgescope.streaming`.
+    shuffle partitions, at most two per task slot). ``initial_state``
+    (columns of ``DETECTOR_STATE``, one row per key) continues keys from a
+    saved state instead of starting them fresh, as a daily incremental run
+    does. Streams are scored by the stateful processor in
+    :mod:`surgescope.streaming`.
     """
     if counts.isStreaming:
         from surgescope.streaming.detector import score_stream
