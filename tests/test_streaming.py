@@ -127,3 +127,18 @@ def test_late_drop_report_accounts_for_every_row(spark, odd_dir):
     assert dropped > 0
     assert untouched + emitted_in_report + dropped == kept
     assert report.where("emitted_count > window_count or dropped_rows <= 0").count() == 0
+
+
+def test_stream_state_carries_across_small_arrow_batches(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "50")
+    try:
+        streamed = jobs.stream_detector(spark, d).toPandas()
+    finally:
+        spark.conf.set(key, previous)
+    batch = traffic.scored_windows(spark, d).select(
+        "key", "window_start_ms", "window_count", "n", "expected", "prediction", "is_anomaly", "is_alert"
+    )
+    assert_same_rows(streamed, batch.toPandas())
