@@ -170,3 +170,17 @@ def state_after(scored: DataFrame) -> DataFrame:
         F.max_by("mean_sq", "window_start_ms").alias("mean_sq"),
         F.max_by("is_anomaly", "window_start_ms").alias("in_anomaly"),
     )
+
+
+def carry_state(previous: DataFrame | None, scored: DataFrame) -> DataFrame:
+    """The state to save after a run: new state for keys scored in it, the
+    previous state for keys that had no window this time.
+
+    One join on key between two one-row-per-key tables; chaining runs with it
+    scores every period exactly as one pass over the whole history would.
+    """
+    fresh = state_after(scored)
+    if previous is None:
+        return fresh
+    kept = previous.join(fresh.select("key"), "key", "left_anti")
+    return fresh.unionByName(kept.select(*fresh.columns))

@@ -16,7 +16,7 @@ from surgescope.config import DEFAULT_WINDOW_MS
 from surgescope.functions.timecols import MINUTE_MS
 from surgescope.operators import lateness, report, summaries, validation
 from surgescope.operators.binding import bind_events
-from surgescope.operators.detector import PUBLIC_SCORED_COLUMNS, score, state_after
+from surgescope.operators.detector import PUBLIC_SCORED_COLUMNS, carry_state, score, state_after
 from surgescope.operators.outputs import alerts, predictions as prediction_rows
 from surgescope.operators.windows import window_counts as count_windows
 from surgescope.plans.jobs import detect, write_outputs
@@ -172,13 +172,17 @@ def incremental_scoring(spark: SparkSession, data_dir: str, cut_ms: int = INCREM
 
     The first run scores the windows before the cut and saves each key's
     state as a table; the second run reads that table and resumes each key
-    from it (keys first seen after the cut start fresh).
+    from it (keys first seen after the cut start fresh), writes its scored
+    windows, and saves the state the next run would start from.
     """
     counts = traffic_counts_per_window(spark, data_dir)
-    state_path = join(run_dir(spark, "incremental"), "state")
+    out = run_dir(spark, "incremental")
+    state_path, scored_path, next_path = (join(out, n) for n in ("state", "scored", "next_state"))
     state_after(score(counts.where(F.col("window_start_ms") < cut_ms))).write.parquet(state_path)
     saved = spark.read.parquet(state_path)
-    resumed = score(counts.where(F.col("window_start_ms") >= cut_ms), initial_state=saved)
+    score(counts.where(F.col("window_start_ms") >= cut_ms), initial_state=saved).write.parquet(scored_path)
+    resumed = spark.read.parquet(scored_path)
+    carry_state(saved, resumed).write.parquet(next_path)
     return resumed.select(
         "key", "window_start_ms", "window_count", "n", "prediction", "is_anomaly", "is_alert"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from surgescope.config import DEFAULT_CONFIG
 from surgescope.functions.model import score_series
 from surgescope.operators.binding import bind_events
-from surgescope.operators.detector import score, state_after
+from surgescope.operators.detector import carry_state, score, state_after
 from surgescope.operators.windows import window_counts
 from test_model import VECTORS
 
@@ -126,3 +126,22 @@ def test_negative_times_floor_to_their_window(spark):
     df = spark.createDataFrame([("k", -1), ("k", -1000), ("k", -1001)], "target_ip string, timestamp_ms long")
     got = sorted((r.window_start_ms, r.window_count) for r in window_counts(bind_events(df)).collect())
     assert got == [(-2000, 1), (-1000, 2)]
+
+
+def test_chained_periods_equal_one_pass(spark):
+    rows = vector_rows(gap_every=2) + [("late", 40_000, 5), ("late", 41_000, 6)]
+    frame = counts_frame(spark, rows)
+    cuts = [(None, 8000), (8000, 16000), (16000, None)]
+    state, parts = None, []
+    for lo, hi in cuts:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("window_start_ms") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("window_start_ms") < hi)
+        scored = score(frame.where(cond), initial_state=state).cache()
+        parts.append(scored)
+        state = carry_state(state, scored).cache()
+    chained = sorted(r for p in parts for r in p.collect())
+    assert chained == sorted(score(frame).collect())
+    assert sorted(state.collect()) == sorted(state_after(score(frame)).collect())
