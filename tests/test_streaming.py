@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from frames import assert_same_rows
 from surgescope.operators.binding import bind_events
-from surgescope.plans import count_feed, messages, traffic
+from surgescope.plans import count_feed, events, messages, traffic
 from surgescope.sources.schemas import TRAFFIC
 from surgescope.sources.storage import join
 from surgescope.streaming import jobs
-from surgescope.streaming.replay import drop_marker, run_available
+from surgescope.sources.readers import read_table
+from surgescope.streaming.replay import drop_marker, run_available, stage_replay
 from surgescope.streaming.sinks import fanout, read_sink
 from surgescope.session import run_dir
 
@@ -142,3 +143,16 @@ def test_stream_state_carries_across_small_arrow_batches(spark, data_root):
         "key", "window_start_ms", "window_count", "n", "expected", "prediction", "is_anomaly", "is_alert"
     )
     assert_same_rows(streamed, batch.toPandas())
+
+
+def test_time_ordered_pieces_stream_to_the_batch_result(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    run = jobs.StreamRun(run_dir(spark, "test-ordered"))
+    staged = join(run.root, "input")
+    stage_replay(read_table(spark, d, "events"), staged, "event_id", 4)
+    bound = bind_events(jobs.staged_stream(spark, staged, "events"), "event_type", "ts")
+    jobs.replay(spark, jobs.detection_query(spark, bound, run, size="1 hour"), run)
+    assert jobs.last_batch(spark, run) >= 4
+    assert_same_rows(
+        jobs.sink_rows(spark, run, "alerts").toPandas(), events.events_hourly_alerts(spark, d).toPandas()
+    )
