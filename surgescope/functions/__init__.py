@@ -1,0 +1 @@
+"""Column expressions for event time and the detector's step function."""

@@ -1,0 +1 @@
+"""Explicit schemas, batch and stream readers, and file-system helpers."""
