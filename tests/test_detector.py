@@ -3,6 +3,8 @@
 import random
 from datetime import datetime
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from surgescope.config import DEFAULT_CONFIG
@@ -145,3 +147,24 @@ def test_chained_periods_equal_one_pass(spark):
     chained = sorted(r for p in parts for r in p.collect())
     assert chained == sorted(score(frame).collect())
     assert sorted(state.collect()) == sorted(state_after(score(frame)).collect())
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.dictionaries(
+        st.text(min_size=0, max_size=3),
+        st.lists(st.integers(min_value=1, max_value=300), min_size=1, max_size=25),
+        min_size=1,
+        max_size=4,
+    ),
+    st.randoms(use_true_random=False),
+)
+def test_scores_ignore_row_order_and_other_keys(spark, series, rnd):
+    rows = [(k, 1000 * i * 3, c) for k, counts in series.items() for i, c in enumerate(counts)]
+    rnd.shuffle(rows)
+    got = collect_by_key(score(counts_frame(spark, rows), partitions=3))
+    for key, counts in series.items():
+        _, cols = score_series(counts, None, DEFAULT_CONFIG)
+        assert [r.window_count for r in got[key]] == counts
+        for name in ("n", "expected", "prediction", "is_anomaly", "is_alert", "mean"):
+            assert [r[name] for r in got[key]] == cols[name], name
