@@ -91,8 +91,11 @@ def align_outputs(counts: DataFrame, predictions: DataFrame, alerts: DataFrame)
 
 
 def write_report(series: DataFrame, path: str) -> None:
-    """Write one JSON document per key (JSON lines) with lower-case point fields."""
-    series.write.mode("overwrite").json(path)
+    """Write one JSON document per key (JSON lines) with lower-case point fields.
+
+    ``path`` must not exist yet; nothing existing is replaced.
+    """
+    series.write.json(path)
 
 
 def read_report(spark, path: str) -> DataFrame:

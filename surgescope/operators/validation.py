@@ -42,4 +42,4 @@ def reason_counts(checked: DataFrame) -> DataFrame:
 
 def write_quarantine(checked: DataFrame, path: str) -> None:
     """Write the rows whose reason is not ``ok``, with their reason."""
-    checked.where(F.col("reason") != OK).write.mode("overwrite").parquet(path)
+    checked.where(F.col("reason") != OK).write.parquet(path)

@@ -33,12 +33,13 @@ def write_outputs(spark: SparkSession, scored: DataFrame, out_dir: str) -> dict[
     Writing ``scored`` first cuts the lineage: the three outputs are read back
     from shared storage, so the detector's scan runs once and a lost executor
     costs a re-read, not a re-run. Returns the path of each written table.
+    ``out_dir`` must not hold these tables yet: nothing existing is replaced.
     """
     scored_path = join(out_dir, "scored")
-    scored.write.mode("overwrite").parquet(scored_path)
+    scored.write.parquet(scored_path)
     stored = spark.read.parquet(scored_path)
     paths = {"scored": scored_path}
     for name, build in zip(OUTPUTS, (counts_output, predictions, alerts)):
         paths[name] = join(out_dir, name)
-        build(stored).write.mode("overwrite").parquet(paths[name])
+        build(stored).write.parquet(paths[name])
     return paths

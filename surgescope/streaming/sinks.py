@@ -3,8 +3,8 @@
 One ``foreachBatch`` function writes every sink from the same micro-batch, so
 the stream is read and its state kept once. Each sink's rows of micro-batch
 ``N`` go to their own ``batch_id=N`` folder in overwrite mode: a micro-batch
-replayed after a failure replaces exactly its own earlier output, so every
-sink holds each row once.
+replayed after a failure replaces exactly its own earlier output (the only
+thing ever overwritten), so every sink holds each row once.
 """
 
 from __future__ import annotations
