@@ -8,7 +8,8 @@
 ``detect`` writes the scored, counts, predictions and alerts tables under the
 output folder. ``stream`` runs the streaming job with its checkpoint, sinks
 and marker folder under the output folder; ``--once`` consumes what is
-present, flushes the last windows and stops.
+present, flushes the last windows and stops (for bounded input: after the
+flush that job folder accepts no later events).
 """
 
 from __future__ import annotations
@@ -44,7 +45,12 @@ def _parser() -> argparse.ArgumentParser:
     stream = sub.choices["stream"]
     stream.add_argument("--delay", default="0 seconds", help="watermark delay behind the largest event time")
     stream.add_argument("--trigger", default="1 minute", help="micro-batch interval")
-    stream.add_argument("--once", action="store_true", help="consume what is present, flush and stop")
+    stream.add_argument(
+        "--once",
+        action="store_true",
+        help="bounded input: consume what is present, flush the last windows and stop "
+        "(the flush moves the watermark past all time, so this job folder takes no more input)",
+    )
     return parser
 
 
