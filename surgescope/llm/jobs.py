@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surgescope.llm.common import read
 from surgescope.llm.mixing import mix_sources
+from surgescope.llm.repeats import remove_repeats
 from surgescope.llm.simhash import near_duplicates
 
 
@@ -17,3 +19,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near copies it belongs to."""
     return near_duplicates(read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left."""
+    texts = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return texts.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
