@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgescope.llm.common import components, stored, text_batches
@@ -187,7 +187,8 @@ def near_duplicates(
     grouped = classes.join(roots, F.col("code") == F.col("node"), "left").select(
         "code", "least", F.coalesce("root", "code").alias("root")
     )
-    named = grouped.select("code", F.min("least").over(Window.partitionBy("root")).alias("component_id"))
+    names = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
+    named = grouped.join(names, "root").select("code", "component_id")
     return rows.join(named, "code").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
     )
