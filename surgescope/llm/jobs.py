@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgescope.llm.common import read
+from surgescope.llm.language import held_out, predict_languages, train_languages
 from surgescope.llm.mixing import mix_sources
 from surgescope.llm.repeats import remove_repeats
 from surgescope.llm.simhash import near_duplicates
@@ -25,3 +26,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of what is left."""
     texts = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     return texts.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model learned from the documents that are not held out."""
+    docs = read(spark, data_dir, "documents")
+    model = train_languages(docs.where(~held_out() & F.col("doc_id").isNotNull()))
+    found = predict_languages(docs, model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
