@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgescope.llm.common import read
+from surgescope.llm.contamination import find_contamination
 from surgescope.llm.language import held_out, predict_languages, train_languages
 from surgescope.llm.mixing import mix_sources
 from surgescope.llm.repeats import remove_repeats
@@ -34,3 +35,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_languages(docs.where(~held_out() & F.col("doc_id").isNotNull()))
     found = predict_languages(docs, model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that stand in every document, and whether they contaminate it."""
+    found = find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
