@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from surgescope.llm.common import read
 from surgescope.llm.contamination import find_contamination
 from surgescope.llm.language import held_out, predict_languages, train_languages
+from surgescope.llm.licenses import scan_licenses
 from surgescope.llm.mixing import mix_sources
 from surgescope.llm.repeats import remove_repeats
 from surgescope.llm.simhash import near_duplicates
+from surgescope.llm.urls import judge_urls
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +50,23 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    found = scan_licenses(read(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").cast("long").alias("first_word"),
+        F.array_max("places").cast("long").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the address of every page is allowed or blocked, and by which rule."""
+    return judge_urls(read(spark, data_dir, "pages"))
