@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,16 @@ from surgescope.sources.readers import table_path
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Odd factors that spread 64-bit names.
+SPREAD, ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+def mix(names: np.ndarray) -> np.ndarray:
+    """64-bit ``names`` with every bit spread over the others; different names stay different."""
+    names = (names ^ (names >> np.uint64(32))) * SPREAD
+    return names ^ (names >> np.uint64(29))
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored under ``data_dir``, with the schema its files carry."""
     return spark.read.parquet(table_path(data_dir, name))

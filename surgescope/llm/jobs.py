@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from surgescope.llm.common import read
 from surgescope.llm.contamination import find_contamination
+from surgescope.llm.fingerprints import compare_fingerprints
+from surgescope.llm.html import extract_pages
 from surgescope.llm.language import held_out, predict_languages, train_languages
 from surgescope.llm.licenses import scan_licenses
 from surgescope.llm.mixing import mix_sources
 from surgescope.llm.repeats import remove_repeats
 from surgescope.llm.simhash import near_duplicates
 from surgescope.llm.urls import judge_urls
+from surgescope.llm.warc import read_archive, write_archive
+from surgescope.session import run_dir
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +74,21 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the address of every page is allowed or blocked, and by which rule."""
     return judge_urls(read(spark, data_dir, "pages"))
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = extract_pages(read(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how near it is to an edited text and to the next document."""
+    return compare_fingerprints(read(spark, data_dir, "documents"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to a WARC archive in the shared folder and list the records read back."""
+    folder = run_dir(spark, "archive")
+    write_archive(read(spark, data_dir, "pages"), folder)
+    return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

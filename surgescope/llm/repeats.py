@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surgescope.llm.common import stored
+from surgescope.llm.common import ODD, SPREAD, mix, stored
 from surgescope.session import run_dir, ship_package
 
 ROUNDS = 4
@@ -34,13 +34,6 @@ CHUNK_BYTES = 2_000_000
 #: Chunks whose entries one bucket of names takes in.
 CHUNKS_IN_BUCKET = 32
 
-A, B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * A
-    return x ^ (x >> np.uint64(29))
-
 
 def symbols(words: np.ndarray, doc: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Names of the symbols that ``words`` compress to, each with the span [low, high) of words that decides it.
@@ -54,10 +47,10 @@ def symbols(words: np.ndarray, doc: np.ndarray, rounds: int = ROUNDS) -> tuple[n
     low = np.flatnonzero(new)
     high = np.append(low[1:], len(words))
     length = (high - low).astype(np.uint64)
-    name, doc = np.where(length > 1, _mix(words[low] + length * B), words[low]), doc[low]
+    name, doc = np.where(length > 1, mix(words[low] + length * ODD), words[low]), doc[low]
     low, high = low - 1, high + 1
     for step in range(rounds):
-        left = _mix(name + np.full(1, step, np.uint64) * B) >> np.uint64(63) == 1
+        left = mix(name + np.full(1, step, np.uint64) * ODD) >> np.uint64(63) == 1
         pair = left[:-1] & ~left[1:] & (doc[1:] == doc[:-1])
         opens, closes = np.append(pair, False), np.append(False, pair)
         after = np.minimum(np.arange(1, len(name) + 1), len(name) - 1)
@@ -65,7 +58,7 @@ def symbols(words: np.ndarray, doc: np.ndarray, rounds: int = ROUNDS) -> tuple[n
         outer_low, outer_high = low[before], high[after]
         outer_low[0], outer_high[-1] = -1, high[-1] + 1
         name, low, high = (
-            np.where(opens, _mix(name * A + name[after]), name)[~closes],
+            np.where(opens, mix(name * SPREAD + name[after]), name)[~closes],
             np.where(left, low, outer_low)[~closes],
             np.where(left, outer_high, high)[~closes],
         )
@@ -218,8 +211,8 @@ def remove_repeats(
                 start = _candidates(chunk, words, {x["bucket"]: x["bits"] for x in answers} if answers is not None else {}, window, buckets)
                 name = np.zeros(len(start), np.uint64)
                 for i in range(window):
-                    name = name * B + words[start + i]
-                name = _mix(name)
+                    name = name * ODD + words[start + i]
+                name = mix(name)
                 _, first = np.unique(name, return_index=True)
                 first.sort()
                 again = np.ones(len(start), bool)
