@@ -12,7 +12,6 @@ import re
 import struct
 from collections.abc import Iterator
 from hashlib import sha256
-from io import BytesIO
 from typing import BinaryIO, NamedTuple
 from uuid import uuid4
 
@@ -22,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgescope.llm.common import text_batches
+from surgescope.llm.common import stored, text_batches
 from surgescope.session import ship_package
 from surgescope.sources.storage import join, make_dirs
 
@@ -148,7 +147,9 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     repeated = (
         rows.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.min("id").alias("refers"), F.count("*").alias("n")).where("n > 1 AND refers IS NOT NULL")
     )
-    rows = rows.join(repeated.select("digest", "refers"), "digest", "left").select("id", "url", "html", "refers")
+    # Written first, so that Spark knows how few there are and need not move the pages to join them.
+    repeated = stored(repeated.select("digest", "refers"), "repeated-pages")
+    rows = rows.join(repeated, "digest", "left").select("id", "url", "html", "refers")
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = _store(join(folder, "bundles"))
@@ -192,19 +193,25 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the archive under ``folder``: page_id, url, payload_bytes, payload_digest, record_type, refers_to, html."""
+    """Every record of the archive under ``folder``.
+
+    The columns are page_id, url, payload_bytes, payload_digest, record_type,
+    refers_to and html (null for revisits). Tasks open the bundles named in
+    the index and unpack one frame at a time.
+    """
     ship_package(spark)
     listed = spark.read.parquet(join(folder, "index")).select("bundle").distinct()
-    files = spark.read.format("binaryFile").load(join(folder, "bundles")).withColumn("bundle", F.element_at(F.split("path", "/"), -1))
 
     def unpack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for content in frame["content"]:
-                for at, size in frame_places(BytesIO(content)):
-                    yield _frame(list(decode_records(zstandard.decompress(content[at : at + size]))))
+        store, base = _store(join(folder, "bundles"))
+        for name in (name for frame in frames for name in frame["bundle"]):
+            with store.open_input_file(f"{base}/{name}") as bundle:
+                for at, size in frame_places(bundle):
+                    bundle.seek(at)
+                    yield _frame(list(decode_records(zstandard.decompress(bundle.read(size)))))
 
     schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string"
-    return files.join(listed, "bundle", "left_semi").select("content").mapInPandas(unpack, schema)
+    return listed.mapInPandas(unpack, schema)
 
 
 def _frame(records: list[Record]) -> pd.DataFrame:
