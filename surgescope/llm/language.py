@@ -95,8 +95,10 @@ def train_languages(labelled: DataFrame, per_language: int = 10_000) -> Language
     rows = sample.mapInPandas(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = rows.toPandas()
     languages = tuple(sorted(table["lang"].unique()))
+    if not languages:
+        return LanguageModel((), np.zeros((0, 0), np.int8), np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     counts = np.zeros((len(languages), BUCKETS))
-    counts[np.searchsorted(languages, table["lang"]) if len(table) else [], table["gram"].astype(int)] = table["n"]
+    counts[np.searchsorted(languages, table["lang"]), table["gram"].astype(int)] = table["n"]
     rate = (counts + 0.1) / (counts + 0.1).sum(axis=1, keepdims=True)
     codes = codewords(len(languages))
     has, lacks = (codes > 0).T.astype(float), (codes < 0).T.astype(float)
