@@ -107,7 +107,7 @@ def score(
     being dropped.
 
     ``partitions`` sets how many tasks run the scan (default: the session's
-    shuffle partitions, at most two per task slot). ``initial_state``
+    shuffle partitions). ``initial_state``
     (columns of ``DETECTOR_STATE``, one row per key) continues keys from a
     saved state instead of starting them fresh, as a daily incremental run
     does. Streams are scored by the stateful processor in
@@ -146,12 +146,8 @@ def score(
         rows = rows.unionByName(seeds)
         order = ["key", F.col("is_seed").desc(), "window_start_ms"]
     # An explicit partition count: adaptive execution must not coalesce this
-    # exchange, because the scan behind it is CPU-bound, not I/O-bound. Two
-    # tasks per slot balance uneven keys without paying for idle tasks.
-    if not partitions:
-        session = counts.sparkSession
-        shuffle = int(session.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(shuffle, 2 * session.sparkContext.defaultParallelism))
+    # exchange, because the scan behind it is CPU-bound, not I/O-bound.
+    partitions = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_key = rows.repartition(partitions, "key")
     ordered = by_key.sortWithinPartitions(*order)
     return ordered.mapInPandas(_ordered_scan(config), SCORED)

@@ -61,11 +61,12 @@ class StreamRun:
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stored table of ``data_dir`` read as a file stream with its schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """A stored table of ``data_dir``, one file or a folder of part files, read as a file stream with its schema."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    # A file stream wants a folder or a pattern; this pattern matches the table's path alone.
+    return reader.parquet(join(data_dir, f"{name}.parque[t]"))
 
 
 def staged_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:

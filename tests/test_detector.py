@@ -168,3 +168,13 @@ def test_scores_ignore_row_order_and_other_keys(spark, series, rnd):
         assert [r.window_count for r in got[key]] == counts
         for name in ("n", "expected", "prediction", "is_anomaly", "is_alert", "mean"):
             assert [r[name] for r in got[key]] == cols[name], name
+
+
+def test_scan_follows_the_session_shuffle_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        counts = spark.createDataFrame([("a", 0, 1)], "key string, window_start_ms long, window_count long")
+        assert score(counts).rdd.getNumPartitions() == 37
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

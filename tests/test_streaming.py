@@ -156,3 +156,10 @@ def test_time_ordered_pieces_stream_to_the_batch_result(spark, data_root):
     assert_same_rows(
         jobs.sink_rows(spark, run, "alerts").toPandas(), events.events_hourly_alerts(spark, d).toPandas()
     )
+
+
+def test_stream_reads_a_table_stored_as_part_files(spark, data_root, tmp_path):
+    small = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{small}/traffic.parquet").repartition(3).write.parquet(f"{tmp_path}/traffic.parquet")
+    parts = jobs.stream_window_counts(spark, str(tmp_path))
+    assert parts.count() == jobs.stream_window_counts(spark, small).count() > 0
