@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surgescope.llm.common import text_batches
+from surgescope.llm.common import stored, text_batches
 from surgescope.session import ship_package
 
 #: Trigrams are counted in this many hash buckets.
@@ -79,7 +79,8 @@ def train_languages(labelled: DataFrame, per_language: int = 10_000) -> Language
     """
     ship_package(labelled.sparkSession)
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = known.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share"))
+    # Written first, so that Spark knows it is small and need not move the texts to join it.
+    share = stored(known.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share")), "language-shares")
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     sample = known.join(share, "lang").where(draw < F.col("share")).select("text", "lang").repartition(16)
 
