@@ -35,12 +35,16 @@ class DetectorConfig:
     threshold_pct
         A window is anomalous when its count differs from the truncated
         previous mean by strictly more than this percentage.
+    least_count
+        The smallest count a window may have; 0 for series whose empty windows
+        are filled in.
     """
 
     warmup_limit: int = WARMUP_LIMIT
     alpha: float = ALPHA
     beta: float = BETA
     threshold_pct: float = THRESHOLD_PCT
+    least_count: int = 1
 
     def __post_init__(self) -> None:
         if self.warmup_limit < 2:

@@ -57,7 +57,7 @@ def history_weight(n: int, x: int, prev_mean: float, cfg: DetectorConfig) -> flo
     """Weight on the previous mean when window ``n`` with count ``x`` arrives."""
     if n < cfg.warmup_limit:
         return 0.0 if n == 1 else 1.0
-    z = (x - prev_mean) / prev_mean
+    z = (x - prev_mean) / prev_mean if prev_mean else math.inf
     density = math.exp(z * z / -2) / SQRT_TWO_PI
     return cfg.alpha * (1 - cfg.beta * density)
 
@@ -67,8 +67,8 @@ def step(state: DetectorState | None, x: int, cfg: DetectorConfig):
 
     ``fields`` follows :data:`SCORE_FIELDS`.
     """
-    if x < 1:
-        raise ValueError(f"window counts must be at least 1, got {x}")
+    if x < cfg.least_count:
+        raise ValueError(f"window counts must be at least {cfg.least_count}, got {x}")
     if state is None:
         n = 1
         expected = None
@@ -129,8 +129,8 @@ def score_series(counts, state: DetectorState | None, cfg: DetectorConfig):
         n, m, q, prev_anomaly = state
     for x in counts:
         x = int(x)
-        if x < 1:
-            raise ValueError(f"window counts must be at least 1, got {x}")
+        if x < cfg.least_count:
+            raise ValueError(f"window counts must be at least {cfg.least_count}, got {x}")
         if n == 0:
             expected = None
             prev_mean = float(x)
@@ -144,7 +144,7 @@ def score_series(counts, state: DetectorState | None, cfg: DetectorConfig):
             a = 0.0 if n == 1 else 1.0
             anomaly = False
         else:
-            z = (x - prev_mean) / prev_mean
+            z = (x - prev_mean) / prev_mean if prev_mean else math.inf
             a = alpha * (1 - beta * (exp(z * z / -2) / SQRT_TWO_PI))
             anomaly = expected is not None and abs(x - expected) * 100 > threshold * expected
         m = a * prev_mean + (1 - a) * x

@@ -15,14 +15,10 @@ def bind_events(df: DataFrame, key: str | Column = "target_ip", time: str = "tim
     (case, spaces and Unicode distinguish keys) and non-string keys are written
     as text. ``time`` may hold epoch milliseconds, a timestamp or a
     timestamp_ntz (read as UTC). Rows whose key or time is null are dropped:
-    they cannot be placed in any series. On a stream the result also carries
-    ``event_time``, the timestamp that watermarks track.
+    they cannot be placed in any series.
     """
     key_col = F.col(key) if isinstance(key, str) else key
-    bound = df.select(
+    return df.select(
         key_col.cast("string").alias("key"),
         epoch_millis(df, time).alias("ts_ms"),
     ).where(F.col("key").isNotNull() & F.col("ts_ms").isNotNull())
-    if df.isStreaming:
-        bound = bound.withColumn("event_time", F.timestamp_millis("ts_ms"))
-    return bound

@@ -12,11 +12,13 @@ number of events, because counting happens first.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from surgescope.config import DEFAULT_CONFIG, DetectorConfig
 from surgescope.functions.model import SCORE_FIELDS, DetectorState, score_series
@@ -28,21 +30,25 @@ SCORED_COLUMNS = [f.name for f in SCORED.fields]
 # The scored frame as most reports present it (without the second moment).
 PUBLIC_SCORED_COLUMNS = [c for c in SCORED_COLUMNS if c != "mean_sq"]
 
-_NULLABLE_INTS = {"expected": "Int64"}
+_NULLABLE_INTS = {"expected": "Int64", "episode_start_ms": "Int64"}
 
+#: On request: where the unbroken run of anomalies that a window belongs to began; null for normal windows.
+EPISODE = T.StructField("episode_start_ms", T.LongType())
+_FIELDS = {f.name: f for f in [*SCORED.fields, EPISODE]}
 
-def _scored_frame(keys, starts, counts, cols) -> pd.DataFrame:
-    data = {"key": keys, "window_start_ms": starts, "window_count": counts}
-    for name in SCORE_FIELDS:
-        values = cols[name]
-        if name in _NULLABLE_INTS:
-            data[name] = pd.array(values, dtype=_NULLABLE_INTS[name])
-        else:
-            data[name] = values
-    return pd.DataFrame(data, columns=SCORED_COLUMNS)
+
+def _scored_frame(keys, starts, counts, cols, columns, only) -> pd.DataFrame:
+    """The wanted columns of the scored rows; with ``only``, of the rows where that flag is set."""
+    data = {"key": keys, "window_start_ms": starts, "window_count": counts, **cols}
+    if only:
+        data = {name: list(compress(data[name], cols[only])) for name in columns}
+    return pd.DataFrame(
+        {n: pd.array(data[n], dtype=_NULLABLE_INTS[n]) if n in _NULLABLE_INTS else data[n] for n in columns},
+        columns=columns,
+    )
 
 
-def _ordered_scan(cfg: DetectorConfig):
+def _ordered_scan(cfg: DetectorConfig, columns: list[str], only: str | None):
     """Fold sorted ``(key, seed?, window)`` rows into scored windows.
 
     Each Arrow batch is cut into runs of one key; a run is folded in one call
@@ -51,7 +57,7 @@ def _ordered_scan(cfg: DetectorConfig):
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
+        current = episode = None
         state: DetectorState | None = None
         for pdf in batches:
             keys = pdf["key"].tolist()
@@ -63,12 +69,13 @@ def _ordered_scan(cfg: DetectorConfig):
                 seed_rows = pdf[["seed_n", "seed_mean", "seed_mean_sq", "seed_in_anomaly"]].to_numpy(object)
             out_keys, out_starts, out_counts = [], [], []
             cols = {name: [] for name in SCORE_FIELDS}
+            episodes = cols[EPISODE.name] = []
             i, total = 0, len(keys)
             while i < total:
                 key = keys[i]
                 if key != current:
                     current = key
-                    state = None
+                    state = episode = None
                 if seeded and seeds[i]:
                     sn, sm, sq, sa = seed_rows[i]
                     state = DetectorState(int(sn), float(sm), float(sq), bool(sa))
@@ -83,9 +90,13 @@ def _ordered_scan(cfg: DetectorConfig):
                 out_counts.extend(counts[i:j])
                 for name in SCORE_FIELDS:
                     cols[name].extend(part[name])
+                if EPISODE.name in columns:
+                    for start, anomaly, alert in zip(starts[i:j], part["is_anomaly"], part["is_alert"]):
+                        episode = start if alert else episode
+                        episodes.append(episode if anomaly else None)
                 i = j
             if out_keys:
-                yield _scored_frame(out_keys, out_starts, out_counts, cols)
+                yield _scored_frame(out_keys, out_starts, out_counts, cols, columns, only)
 
     return scan
 
@@ -95,6 +106,8 @@ def score(
     config: DetectorConfig = DEFAULT_CONFIG,
     initial_state: DataFrame | None = None,
     partitions: int | None = None,
+    columns: Sequence[str] | None = None,
+    only: str | None = None,
 ) -> DataFrame:
     """Score ``(key, window_start_ms, window_count)`` rows, one per key and window.
 
@@ -107,7 +120,10 @@ def score(
     being dropped.
 
     ``partitions`` sets how many tasks run the scan (default: the session's
-    shuffle partitions). ``initial_state``
+    shuffle partitions). ``columns`` names the columns to return (default:
+    those of ``SCORED``; batch jobs can also ask for ``episode_start_ms``), and ``only`` a flag, ``is_anomaly`` or ``is_alert``, to return just
+    the windows that have it; what is left out never leaves the Python
+    workers. ``initial_state``
     (columns of ``DETECTOR_STATE``, one row per key) continues keys from a
     saved state instead of starting them fresh, as a daily incremental run
     does. Streams are scored by the stateful processor in
@@ -116,7 +132,8 @@ def score(
     if counts.isStreaming:
         from surgescope.streaming.detector import score_stream
 
-        return score_stream(counts, config)
+        scored = score_stream(counts, config)
+        return (scored.where(only) if only else scored).select(*columns or SCORED_COLUMNS)
     ship_package(counts.sparkSession)
     rows = counts.select(
         F.col("key").cast("string"),
@@ -150,7 +167,8 @@ def score(
     partitions = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_key = rows.repartition(partitions, "key")
     ordered = by_key.sortWithinPartitions(*order)
-    return ordered.mapInPandas(_ordered_scan(config), SCORED)
+    columns = list(columns or SCORED_COLUMNS)
+    return ordered.mapInPandas(_ordered_scan(config, columns, only), T.StructType([_FIELDS[name] for name in columns]))
 
 
 def state_after(scored: DataFrame) -> DataFrame:

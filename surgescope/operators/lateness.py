@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from surgescope.config import DEFAULT_WINDOW_MS
 from surgescope.functions.timecols import DAY_MS, duration_ms, floor_to
+from surgescope.session import run_dir
 
 _PREV = Window.unboundedPreceding
 
@@ -42,10 +43,10 @@ def arrival_watermarks(events: DataFrame, arrival: str = "received_ms", time: st
     """
     per_ms = events.groupBy(F.col(arrival).alias("arrival")).agg(F.max(time).alias("g"))
     per_ms = per_ms.withColumn("sec", floor_to(F.col("arrival"), 1000))
-    in_sec = _exclusive_prefix_max(per_ms, "sec", "arrival", "g", "p_ms")
-
-    # Each level aggregates the windowed frame of the level below, which is
-    # already partitioned by the grouping column, so no new shuffle is needed.
+    # Written once: all levels build on it, and none goes back to the events.
+    path = run_dir(events.sparkSession, "arrival-maxima")
+    _exclusive_prefix_max(per_ms, "sec", "arrival", "g", "p_ms").write.parquet(path)
+    in_sec = events.sparkSession.read.parquet(path)
     secs = in_sec.groupBy("sec").agg(F.max("g").alias("g")).withColumn(
         "day", floor_to(F.col("sec"), DAY_MS)
     )

@@ -1,30 +1,27 @@
 """Raw JSON event messages: parsing with a reason for every rejection, and
 collapsing redelivered copies.
 
-Payloads are parsed once into Spark's semi-structured ``variant`` type, which
-keeps each field's JSON type, so the checks below (an object? a string
-address? an integer time?) are exact and run in generated JVM code.
+The fields of the payload schema are read into Spark's semi-structured
+``variant`` type, which keeps each field's JSON type, so the checks below (a
+string address? an integer time?) are exact and run in generated JVM code.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from surgescope.config import DEFAULT_WINDOW_MS
 from surgescope.functions.timecols import duration_ms, floor_to
+from surgescope.sources.schemas import MESSAGE_PAYLOAD
 
-# JSON paths of the event fields inside a payload (names match case-sensitively).
-SOURCE_PATH = "$.sourceIP"
-TARGET_PATH = "$.targetIP"
-TIME_PATH = "$.timestampInMilliseconds"
-
-POSITION = ["msg_partition", "msg_offset"]
+SOURCE, TARGET, TIME = MESSAGE_PAYLOAD.fields
 
+# Strict JSON: Spark's reader would otherwise accept quotes and numbers that JSON does not have.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def _json_type(v: Column, path: str) -> Column:
-    """JSON type name of the field at ``path`` (null when absent)."""
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
+POSITION = ["msg_partition", "msg_offset"]
 
 
 def _is_integer(type_name: Column) -> Column:
@@ -34,36 +31,41 @@ def _is_integer(type_name: Column) -> Column:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """One row per message: the decoded event, or a reason why there is none.
 
-    Reasons, first match wins: ``malformed`` (payload not a JSON object),
-    ``missing_target`` (``targetIP`` absent, null or not a string),
-    ``missing_time`` (``timestampInMilliseconds`` absent or null) and
-    ``bad_time`` (time quoted, fractional, exponent or out of range). Valid
-    messages get ``reason`` null and ``source_ip`` (null unless a string),
-    ``target_ip`` exactly as decoded, and ``timestamp_ms``; invalid ones get
-    those three null. Other columns of ``messages`` are kept.
+    Reasons, first match wins: ``malformed`` (payload not a JSON object, or
+    followed by other text), ``missing_target`` (``targetIP`` absent, null or
+    not a string), ``missing_time`` (``timestampInMilliseconds`` absent or
+    null) and ``bad_time`` (time quoted, fractional, exponent or out of range).
+    Valid messages get ``reason`` null and ``source_ip`` (null unless a
+    string), ``target_ip`` exactly as decoded, and ``timestamp_ms``; invalid
+    ones get those three null. Fields outside the payload schema are ignored,
+    repeated ones too; of a repeated event field the last counts. Other columns
+    of ``messages`` are kept.
     """
-    v = F.try_parse_json(F.col("payload"))
-    parsed = messages.withColumn("_v", v)
-    v = F.col("_v")
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    target_type = _json_type(v, TARGET_PATH)
-    time_type = _json_type(v, TIME_PATH)
+    # With an end mark after it, the payload must be the first of exactly two values.
+    values = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit(',"end"]')), "array<string>", STRICT)
+    whole = (F.size(values) == 2) & (F.get(values, F.lit(1)) == "end") & F.col("payload").rlike(r"^\s*\{")
+    fields = T.StructType([T.StructField(f.name, T.VariantType()) for f in MESSAGE_PAYLOAD])
+    parsed = messages.withColumn("_event", F.when(whole, F.from_json("payload", fields, STRICT)))
+
+    def kind(field: T.StructField) -> Column:
+        return F.schema_of_variant(F.col("_event")[field.name])
+
+    def value(field: T.StructField) -> Column:
+        return F.variant_get(F.col("_event")[field.name], "$", field.dataType.simpleString())
+
     reason = (
-        F.when(~is_object | v.isNull(), "malformed")
-        .when(target_type.isNull() | (target_type != "STRING"), "missing_target")
-        .when(time_type.isNull() | (time_type == "VOID"), "missing_time")
-        .when(~_is_integer(time_type), "bad_time")
+        F.when(F.col("_event").isNull(), "malformed")
+        .when(F.coalesce(kind(TARGET), F.lit("VOID")) != "STRING", "missing_target")
+        .when(F.coalesce(kind(TIME), F.lit("VOID")) == "VOID", "missing_time")
+        .when(~_is_integer(kind(TIME)), "bad_time")
     )
     parsed = parsed.withColumn("reason", reason)
     valid = F.col("reason").isNull()
-    source_type = _json_type(v, SOURCE_PATH)
     return parsed.select(
-        *[c for c in messages.columns],
-        F.when(valid & (source_type == "STRING"), F.variant_get(v, SOURCE_PATH, "string")).alias(
-            "source_ip"
-        ),
-        F.when(valid, F.variant_get(v, TARGET_PATH, "string")).alias("target_ip"),
-        F.when(valid, F.variant_get(v, TIME_PATH, "bigint")).alias("timestamp_ms"),
+        *messages.columns,
+        F.when(valid & (kind(SOURCE) == "STRING"), value(SOURCE)).alias("source_ip"),
+        F.when(valid, value(TARGET)).alias("target_ip"),
+        F.when(valid, value(TIME)).alias("timestamp_ms"),
         "reason",
     )
 

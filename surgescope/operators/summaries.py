@@ -93,35 +93,16 @@ def untested_keys(counts: DataFrame, config: DetectorConfig = DEFAULT_CONFIG) ->
 def anomaly_episodes(scored: DataFrame) -> DataFrame:
     """One row per unbroken run of anomalous windows of a key.
 
-    One window pass per key, ordered by the window number ``n``: a running
-    count of normal windows labels each anomalous run (it is constant along a
-    run), and the key's last ``n`` comes from the same sorted partition, so
-    ``ongoing`` needs no join. The following aggregation on ``(key, run)``
-    reuses the key partitioning. Each key's windows are sorted in one task;
-    their number is bounded by the key's windows, not its events.
+    ``scored`` carries ``episode_start_ms``, which the detector's scan notes for
+    every anomalous window. Windows are combined map-side into one row per run
+    and one for a key's normal windows; only those rows are compared to see
+    which run reaches the key's last window and is still ``ongoing``.
     """
-    by_key = Window.partitionBy("key").orderBy("n")
-    labelled = scored.select(
-        "key",
-        "window_start_ms",
-        "window_count",
-        "n",
-        "is_anomaly",
-        F.count(F.when(~F.col("is_anomaly"), True)).over(by_key).alias("run"),
-        F.max("n").over(by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(
-            "key_last_n"
-        ),
-    )
-    return (
-        labelled.where(F.col("is_anomaly"))
-        .groupBy("key", "run")
-        .agg(
-            F.min("window_start_ms").alias("start_ms"),
-            F.max("window_start_ms").alias("end_ms"),
-            F.count(F.lit(1)).alias("windows"),
-            F.max("window_count").alias("peak_count"),
-            F.min("window_count").alias("low_count"),
-            (F.max("n") == F.max("key_last_n")).alias("ongoing"),
-        )
-        .select("key", "start_ms", "end_ms", "windows", "peak_count", "low_count", "ongoing")
+    runs = scored.groupBy("key", F.col("episode_start_ms").alias("start_ms")).agg(
+        F.max("window_start_ms").alias("end_ms"),
+        F.count(F.lit(1)).alias("windows"),
+        F.max("window_count").alias("peak_count"),
+        F.min("window_count").alias("low_count"),
     )
+    ongoing = F.col("end_ms") == F.max("end_ms").over(Window.partitionBy("key"))
+    return runs.withColumn("ongoing", ongoing).where("start_ms is not null")

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgescope.config import DEFAULT_WINDOW_MS
-from surgescope.functions.timecols import duration_ms, floor_to
+from surgescope.functions.timecols import DAY_MS, duration_ms, floor_to
+
+#: Streams count on times moved about 2,000 years ahead: a watermark starts at 1970, so earlier times would be late.
+AHEAD_MS = 730_000 * DAY_MS
 
 
 def window_counts(bound: DataFrame, size=DEFAULT_WINDOW_MS, delay=0) -> DataFrame:
@@ -28,9 +31,11 @@ def window_counts(bound: DataFrame, size=DEFAULT_WINDOW_MS, delay=0) -> DataFram
             "key", floor_to(F.col("ts_ms"), size_ms).alias("window_start_ms")
         ).agg(F.count(F.lit(1)).alias("window_count"))
     delay_ms = duration_ms(delay, allow_zero=True)
+    ahead = -(-AHEAD_MS // size_ms) * size_ms
     return (
-        bound.withWatermark("event_time", f"{delay_ms} milliseconds")
+        bound.select("key", F.timestamp_millis(F.col("ts_ms") + ahead).alias("event_time"))
+        .withWatermark("event_time", f"{delay_ms} milliseconds")
         .groupBy("key", F.window("event_time", f"{size_ms} milliseconds").alias("w"))
         .agg(F.count(F.lit(1)).alias("window_count"))
-        .select("key", F.unix_millis("w.start").alias("window_start_ms"), "window_count")
+        .select("key", (F.unix_millis("w.start") - ahead).alias("window_start_ms"), "window_count")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surgescope.operators import messages as msg
 from surgescope.operators.detector import score
@@ -13,16 +14,22 @@ from surgescope.sources.readers import read_table
 from surgescope.sources.storage import join
 
 
-def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with its decoded event or its rejection reason.
+def parsed_feed(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The feed parsed once and written under ``out``, with the payloads of invalid messages only.
 
-    Invalid messages are also written, once per log position, to a quarantine.
+    Those are also written, once per log position, to a quarantine.
     """
     parsed = msg.parse_messages(read_table(spark, data_dir, "traffic_messages"))
-    msg.quarantine(parsed).write.parquet(join(run_dir(spark, "message-parse"), "quarantine"))
-    return parsed.select(
-        "msg_partition", "msg_offset", "source_ip", "target_ip", "timestamp_ms", "reason"
-    )
+    bad = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    parsed.drop("log_append_ms").withColumn("payload", bad).write.parquet(join(out, "parsed"))
+    stored = spark.read.parquet(join(out, "parsed"))
+    msg.quarantine(stored).write.parquet(join(out, "quarantine"))
+    return stored
+
+
+def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message with its decoded event or its rejection reason."""
+    return parsed_feed(spark, data_dir, run_dir(spark, "message-parse")).drop("payload")
 
 
 def message_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +43,6 @@ def message_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the alerts read back from the written alerts table.
     """
     out = run_dir(spark, "message-detection")
-    parsed = msg.parse_messages(read_table(spark, data_dir, "traffic_messages"))
-    msg.quarantine(parsed).write.parquet(join(out, "quarantine"))
+    parsed = parsed_feed(spark, data_dir, out)
     paths = write_outputs(spark, score(msg.message_window_counts(parsed)), out)
     return spark.read.parquet(paths["alerts"])

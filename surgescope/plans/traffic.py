@@ -9,10 +9,10 @@ that a time filter never restarts a key's warm-up.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surgescope.config import DEFAULT_WINDOW_MS
+from surgescope.config import DEFAULT_CONFIG, DEFAULT_WINDOW_MS
 from surgescope.functions.timecols import MINUTE_MS
 from surgescope.operators import lateness, report, summaries, validation
 from surgescope.operators.binding import bind_events
@@ -40,8 +40,15 @@ def traffic_counts_per_window(spark: SparkSession, data_dir: str, size=DEFAULT_W
     return count_windows(bind_events(traffic(spark, data_dir)), size)
 
 
-def scored_traffic(spark: SparkSession, data_dir: str, size=DEFAULT_WINDOW_MS) -> DataFrame:
-    return detect(traffic(spark, data_dir), size=size)
+def scored_traffic(
+    spark: SparkSession, data_dir: str, *columns: str, size=DEFAULT_WINDOW_MS, only: str | None = None
+) -> DataFrame:
+    """The scored windows of every target address, or just the named columns of them."""
+    return detect(traffic(spark, data_dir), size=size, columns=columns, only=only)
+
+
+#: The detector's columns that alerts are made of.
+ALERT_COLUMNS = ("key", "window_start_ms", "window_count", "is_alert")
 
 
 def event_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,54 +81,54 @@ def window_counts(spark: SparkSession, data_dir: str, size=DEFAULT_WINDOW_MS) ->
 
 def scored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's full per-window result for every target address."""
-    return scored_traffic(spark, data_dir).select(*PUBLIC_SCORED_COLUMNS)
+    return scored_traffic(spark, data_dir, *PUBLIC_SCORED_COLUMNS)
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window's prediction (truncated mean after learning the window)."""
-    return prediction_rows(scored_traffic(spark, data_dir))
+    return prediction_rows(scored_traffic(spark, data_dir, "key", "window_start_ms", "prediction"))
 
 
 def warmup_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window numbers and the warm-up flag."""
-    return scored_traffic(spark, data_dir).select("key", "window_start_ms", "n", "is_warmup")
+    number = F.row_number().over(Window.partitionBy("key").orderBy("window_start_ms")).cast("long")
+    numbered = traffic_counts_per_window(spark, data_dir).select("key", "window_start_ms", number.alias("n"))
+    return numbered.withColumn("is_warmup", F.col("n") < DEFAULT_CONFIG.warmup_limit)
 
 
 def adaptive_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight on history applied at each window."""
-    return scored_traffic(spark, data_dir).select("key", "window_start_ms", "weight")
+    return scored_traffic(spark, data_dir, "key", "window_start_ms", "weight")
 
 
 def moving_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adaptive moving mean after each window, with its truncation."""
-    return scored_traffic(spark, data_dir).select("key", "window_start_ms", "mean", "prediction")
+    return scored_traffic(spark, data_dir, "key", "window_start_ms", "mean", "prediction")
 
 
 def moving_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving standard deviation from the weighted second moment."""
-    return scored_traffic(spark, data_dir).select("key", "window_start_ms", "stddev")
+    return scored_traffic(spark, data_dir, "key", "window_start_ms", "stddev")
 
 
 def anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected value and anomaly flag of every window."""
-    return scored_traffic(spark, data_dir).select(
-        "key", "window_start_ms", "window_count", "expected", "is_anomaly"
-    )
+    return scored_traffic(spark, data_dir, "key", "window_start_ms", "window_count", "expected", "is_anomaly")
 
 
 def alert_latch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert flag: first window of each run of anomalies."""
-    return scored_traffic(spark, data_dir).select("key", "window_start_ms", "is_alert")
+    return scored_traffic(spark, data_dir, "key", "window_start_ms", "is_alert")
 
 
 def traffic_minute_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of the target-address detector with one-minute windows."""
-    return alerts(scored_traffic(spark, data_dir, MINUTE_MS))
+    return alerts(scored_traffic(spark, data_dir, *ALERT_COLUMNS, size=MINUTE_MS, only="is_alert"))
 
 
 def source_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of the detector bound to sending addresses."""
-    return alerts(detect(traffic(spark, data_dir), key="source_ip"))
+    return alerts(detect(traffic(spark, data_dir), key="source_ip", columns=ALERT_COLUMNS, only="is_alert"))
 
 
 def untested_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,17 +138,17 @@ def untested_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_summary_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per address: windows, events, anomalies, alerts, first alert, tested."""
-    return summaries.key_summary(scored_traffic(spark, data_dir))
+    return summaries.key_summary(scored_traffic(spark, data_dir, "key", "window_start_ms", "window_count", "is_anomaly", "is_alert"))
 
 
 def top_alerting_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty target addresses with the most alerts."""
-    return summaries.top_alerting(summaries.key_summary(scored_traffic(spark, data_dir)), 20)
+    return summaries.top_alerting(summaries.key_summary(scored_traffic(spark, data_dir, "key", "window_start_ms", "window_count", "is_anomaly", "is_alert")), 20)
 
 
 def daily_alert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: windows, anomalies, alerts and addresses alerted."""
-    return summaries.daily_totals(scored_traffic(spark, data_dir))
+    return summaries.daily_totals(scored_traffic(spark, data_dir, "key", "window_start_ms", "window_count", "is_anomaly", "is_alert"))
 
 
 def current_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,17 +163,26 @@ def detector_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per unbroken run of anomalous windows."""
-    return summaries.anomaly_episodes(scored_traffic(spark, data_dir))
+    return summaries.anomaly_episodes(
+        scored_traffic(spark, data_dir, "key", "window_start_ms", "window_count", "episode_start_ms")
+    )
 
 
 def alerts_in_period(
     spark: SparkSession, data_dir: str, start_ms: int = PERIOD_START_MS, end_ms: int = PERIOD_END_MS
 ) -> DataFrame:
     """Alerts inside ``[start_ms, end_ms)``, scored over each key's full history."""
-    found = alerts(scored_traffic(spark, data_dir))
+    # Later windows cannot change earlier ones, so the scan stops at the end of the period's last window.
+    needed = traffic(spark, data_dir).where(F.col("timestamp_ms") < _first_window(end_ms))
+    found = alerts(detect(needed, columns=ALERT_COLUMNS, only="is_alert"))
     return found.where((F.col("window_start_ms") >= start_ms) & (F.col("window_start_ms") < end_ms))
 
 
+def _first_window(ms: int, size_ms: int = DEFAULT_WINDOW_MS) -> int:
+    """Start of the first window that does not begin before ``ms``."""
+    return -(-ms // size_ms) * size_ms
+
+
 def incremental_scoring(spark: SparkSession, data_dir: str, cut_ms: int = INCREMENTAL_CUT_MS) -> DataFrame:
     """Score windows from ``cut_ms`` on, continuing from state saved at the cut.
 
@@ -175,12 +191,13 @@ def incremental_scoring(spark: SparkSession, data_dir: str, cut_ms: int = INCREM
     from it (keys first seen after the cut start fresh), writes its scored
     windows, and saves the state the next run would start from.
     """
-    counts = traffic_counts_per_window(spark, data_dir)
+    raw, cut = traffic(spark, data_dir), _first_window(cut_ms)
+    before, after = (count_windows(bind_events(raw.where(part))) for part in (F.col("timestamp_ms") < cut, F.col("timestamp_ms") >= cut))
     out = run_dir(spark, "incremental")
     state_path, scored_path, next_path = (join(out, n) for n in ("state", "scored", "next_state"))
-    state_after(score(counts.where(F.col("window_start_ms") < cut_ms))).write.parquet(state_path)
+    state_after(score(before)).write.parquet(state_path)
     saved = spark.read.parquet(state_path)
-    score(counts.where(F.col("window_start_ms") >= cut_ms), initial_state=saved).write.parquet(scored_path)
+    score(after, initial_state=saved).write.parquet(scored_path)
     resumed = spark.read.parquet(scored_path)
     carry_state(saved, resumed).write.parquet(next_path)
     return resumed.select(

@@ -9,6 +9,7 @@ and return what the sinks hold.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,6 @@ from surgescope.streaming.replay import (
     MARKER_KEY,
     MARKER_MS,
     drop_marker,
-    ensure_rocksdb,
     marker_stream,
     replay_bounds,
     replay_glob,
@@ -36,7 +36,7 @@ from surgescope.streaming.replay import (
     stage_replay,
     with_marker,
 )
-from surgescope.streaming.sinks import COUNT_SINKS, DETECTION_SINKS, fanout, read_sink
+from surgescope.streaming.sinks import COUNT_SINKS, DETECTION_SINKS, Writer, batch_folder, fanout, read_sink
 
 
 @dataclass
@@ -69,20 +69,19 @@ def table_stream(
     return reader.parquet(join(data_dir, f"{name}.parque[t]"))
 
 
-def staged_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Staged pieces of table ``name`` read one file per micro-batch."""
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxFilesPerTrigger", "1")
-        .parquet(replay_glob(folder))
-    )
+def staged_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The staged pieces of table ``name``; each run takes all pieces that are new to it, or so many files at a time."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(replay_glob(folder))
 
 
-def sink_query(result: DataFrame, run: StreamRun, sinks):
+def sink_query(result: DataFrame, run: StreamRun, sinks, writers: Mapping[str, Writer] | None = None):
     """Writer sending every micro-batch of ``result`` to ``sinks``."""
     ship_package(result.sparkSession)
     return (
-        result.writeStream.foreachBatch(fanout(run.sinks, sinks))
+        result.writeStream.foreachBatch(fanout(run.sinks, sinks, writers))
         .option("checkpointLocation", run.checkpoint)
         .outputMode("append")
     )
@@ -96,17 +95,20 @@ def detection_query(
     delay=0,
     config: DetectorConfig = DEFAULT_CONFIG,
     detect: bool = True,
+    writers: Mapping[str, Writer] | None = None,
 ):
     """The stream writer: marker-extended bound events to sinks.
 
-    ``bound`` is a stream of ``(key, ts_ms, event_time)``. With ``detect`` the
-    closed window counts are scored and written to the scored, counts,
-    predictions and alerts sinks; without it only counts are written.
+    ``bound`` is a stream of ``(key, ts_ms)``. With ``detect`` the closed
+    window counts are scored and written to the scored, counts, predictions
+    and alerts sinks; without it only counts are written. ``writers`` replaces
+    the Parquet tables of the sinks it names. The session that starts the
+    query must keep streaming state in RocksDB, as ``build_session`` sets up
+    and :func:`run_available` sees to.
     """
-    ensure_rocksdb(spark)
     counts = window_counts(with_marker(spark, bound, run.marker), size, delay)
     result = score_stream(counts, config) if detect else counts
-    return sink_query(result, run, DETECTION_SINKS if detect else COUNT_SINKS)
+    return sink_query(result, run, DETECTION_SINKS if detect else COUNT_SINKS, writers)
 
 
 def replay(spark: SparkSession, writer, run: StreamRun, flush: bool = True, marker=None) -> int:
@@ -116,14 +118,14 @@ def replay(spark: SparkSession, writer, run: StreamRun, flush: bool = True, mark
     bound events. Returns the last micro-batch id before the flush (-1 when
     none ran).
     """
-    run_available(writer)
+    run_available(spark, writer)
     before = last_batch(spark, run)
     if flush:
         if marker is None:
             drop_marker(spark, run.marker)
         else:
             drop_marker(spark, run.marker, *marker)
-        run_available(writer)
+        run_available(spark, writer)
     return before
 
 
@@ -206,34 +208,60 @@ def events_stream_hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     return sink_rows(spark, run, "alerts")
 
 
-def replay_with_restart(spark: SparkSession, data_dir: str, pieces: int = 4, stop_after: int = 2) -> StreamRun:
-    """Replay traffic through the streaming job, stopping part-way.
+def replay_pieces(spark: SparkSession, data_dir: str, job: str, pieces: int, detect: bool = True) -> StreamRun:
+    """Replay traffic in arrival order as ``pieces`` micro-batches, stopping after each.
 
-    The table is staged in arrival order as ``pieces`` micro-batches. The
-    first run consumes the first ``stop_after`` and stops; a new query on the
-    same checkpoint consumes the rest and flushes. Returns the run's folders.
+    Every micro-batch is a run of its own: a new query picks up the checkpoint
+    of the one before, consumes the piece staged since, and stops. The last
+    run also flushes the open windows. Returns the run's folders.
     """
-    run = StreamRun(run_dir(spark, "stream-restart"))
+    run = StreamRun(run_dir(spark, job))
     staged = join(run.root, "input")
     table = read_table(spark, data_dir, "traffic")
     bounds = replay_bounds(table, "received_ms", pieces)
 
     def query():
         bound = bind_events(staged_stream(spark, staged, "traffic"), "target_ip", "timestamp_ms")
-        return detection_query(spark, bound, run)
+        return detection_query(spark, bound, run, detect=detect)
 
-    stage_replay(table, staged, "received_ms", pieces, only=range(stop_after), bounds=bounds)
-    run_available(query(), continued=True)
-    stage_replay(table, staged, "received_ms", pieces, only=range(stop_after, pieces), bounds=bounds)
+    for piece in range(pieces):
+        stage_replay(table, staged, "received_ms", pieces, only=[piece], bounds=bounds)
+        if piece < pieces - 1:
+            run_available(spark, query(), continued=True)
     replay(spark, query(), run)
     return run
 
 
-def stream_restart(spark: SparkSession, data_dir: str, pieces: int = 4, stop_after: int = 2) -> DataFrame:
-    """Alerts of a streaming run stopped part-way and restarted from its
-    checkpoint; they equal those of one uninterrupted run over the same
+def stream_restart(spark: SparkSession, data_dir: str, pieces: int = 4) -> DataFrame:
+    """Alerts of a streaming run stopped and restarted from its checkpoint
+    after every piece; they equal those of one uninterrupted run over the same
     micro-batches."""
-    return sink_rows(spark, replay_with_restart(spark, data_dir, pieces, stop_after), "alerts")
+    return sink_rows(spark, replay_pieces(spark, data_dir, "stream-restart", pieces), "alerts")
+
+
+def stream_caller_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What three sinks supplied by the caller hold after the streaming job.
+
+    The sinks here keep each micro-batch as an ORC table under its id, so a
+    replayed micro-batch replaces itself. Returns ``(sink, key,
+    window_start_ms, value)``.
+    """
+    run = StreamRun(run_dir(spark, "stream-caller-sinks"))
+    kept = join(run.root, "kept")
+
+    def keeper(name: str) -> Writer:
+        return lambda rows, batch_id: rows.write.mode("overwrite").orc(batch_folder(kept, name, batch_id))
+
+    values = {"counts": "window_count", "predictions": "prediction", "alerts": "window_count"}
+    bound = _traffic_bound(table_stream(spark, data_dir, "traffic"))
+    replay(spark, detection_query(spark, bound, run, writers={name: keeper(name) for name in values}), run)
+    parts = [
+        spark.read.schema(f"key string, window_start_ms long, {value} long")
+        .orc(join(kept, name))
+        .select(F.lit(name).alias("sink"), "key", "window_start_ms", F.col(value).alias("value"))
+        for name, value in values.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def stream_late_drop(spark: SparkSession, data_dir: str, pieces: int = 8) -> DataFrame:
@@ -246,14 +274,9 @@ def stream_late_drop(spark: SparkSession, data_dir: str, pieces: int = 8) -> Dat
     window with ``dropped_rows > 0`` (``emitted_count`` 0 when the stream
     emitted nothing for it).
     """
-    run = StreamRun(run_dir(spark, "stream-late-drop"))
-    staged = join(run.root, "input")
-    table = read_table(spark, data_dir, "traffic")
-    stage_replay(table, staged, "received_ms", pieces)
-    bound = bind_events(staged_stream(spark, staged, "traffic"), "target_ip", "timestamp_ms")
-    replay(spark, detection_query(spark, bound, run, detect=False), run)
+    run = replay_pieces(spark, data_dir, "stream-late-drop", pieces, detect=False)
     emitted = sink_rows(spark, run, "counts").withColumnRenamed("window_count", "emitted_count")
-    full = window_counts(bind_events(table))
+    full = window_counts(bind_events(read_table(spark, data_dir, "traffic")))
     k = ["key", "window_start_ms"]
     return (
         full.join(emitted, k, "left")
@@ -272,7 +295,6 @@ def stream_message_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     before they are counted and scored. Returns the alerts sink.
     """
     run = StreamRun(run_dir(spark, "message-stream"))
-    ensure_rocksdb(spark)
     parsed = msg.parse_messages(table_stream(spark, data_dir, "traffic_messages"))
     quarantine = (
         msg.quarantine(parsed)
@@ -280,7 +302,7 @@ def stream_message_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         .option("path", join(run.root, "quarantine"))
         .option("checkpointLocation", join(run.root, "quarantine-checkpoint"))
     )
-    run_available(quarantine)
+    run_available(spark, quarantine)
     valid = parsed.where(F.col("reason").isNull()).dropDuplicates(msg.POSITION)
     bound = bind_events(valid, "target_ip", "timestamp_ms")
     replay(spark, detection_query(spark, bound, run), run)
@@ -302,7 +324,6 @@ def stream_count_feed_detection(
     address. Returns the scored rows.
     """
     run = StreamRun(run_dir(spark, "count-stream"))
-    ensure_rocksdb(spark)
     rows = usable_count_rows(table_stream(spark, data_dir, "traffic_counts")).withColumn(
         "event_time", F.timestamp_millis("window_start_ms")
     )

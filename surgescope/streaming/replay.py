@@ -28,12 +28,6 @@ MARKER_KEY = "end-of-input"
 BOUND_MARKER = T.StructType([T.StructField("key", T.StringType()), T.StructField("ts_ms", T.LongType())])
 
 
-def ensure_rocksdb(spark: SparkSession) -> None:
-    """Stateful processors keep their state in RocksDB."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
 def marker_stream(
     spark: SparkSession, marker_dir: str, schema: T.StructType = BOUND_MARKER, time: str = "ts_ms"
 ) -> DataFrame:
@@ -45,8 +39,8 @@ def marker_stream(
 
 
 def with_marker(spark: SparkSession, bound: DataFrame, marker_dir: str) -> DataFrame:
-    """``bound`` events ``(key, ts_ms, event_time)`` with the marker source added."""
-    return bound.unionByName(marker_stream(spark, marker_dir))
+    """``bound`` events ``(key, ts_ms)`` with the marker source added."""
+    return bound.unionByName(marker_stream(spark, marker_dir).select(*bound.columns))
 
 
 def drop_marker(
@@ -57,27 +51,20 @@ def drop_marker(
     spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(marker_dir)
 
 
-def stream_partitions(spark: SparkSession) -> int:
-    """State partitions for a replay: the session's shuffle partitions, but
-    no more than the cluster's task slots, since a bounded replay gains
-    nothing from state stores that cannot run at the same time."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
-
-
-def run_available(writer, continued: bool = False) -> None:
+def run_available(spark: SparkSession, writer, continued: bool = False, partitions: int | None = None) -> None:
     """Start a query on everything available now and wait for it to finish.
 
-    The query starts with :func:`stream_partitions` state partitions (a
-    restarted query keeps the number its checkpoint recorded). With
-    ``continued`` the run will be resumed later, so it stops right after its
-    last data batch: Spark filters late rows against the watermark of the
-    batch before, and a trailing empty batch would make the resumed run
-    stricter than one uninterrupted run over the same batches. The session's
-    own settings are restored once the query has taken its copy.
+    State is kept in RocksDB, in ``partitions`` state partitions (default: the
+    session's shuffle partitions; a restarted query keeps the number its
+    checkpoint recorded). With ``continued`` the run will be resumed later, so
+    it stops right after its last data batch: Spark filters late rows against
+    the watermark of the batch before, and a trailing empty batch would make
+    the resumed run stricter than one uninterrupted run over the same batches.
+    The session's own settings are restored once the query has taken its copy.
     """
-    spark = SparkSession.active()
-    settings = {"spark.sql.shuffle.partitions": str(stream_partitions(spark))}
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     if continued:
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     previous = {k: spark.conf.get(k, None) for k in settings}
@@ -108,16 +95,16 @@ def replay_bounds(df: DataFrame, order: str, pieces: int) -> list[float]:
 def stage_replay(
     df: DataFrame, folder: str, order: str, pieces: int, only=None, bounds=None
 ) -> list[str]:
-    """Write ``df`` as ``pieces`` files in ascending ``order``, one after another.
-
-    Each piece is its own folder ``piece-NNNNN`` holding one file. A file
-    source reads files in modification order, so a stream over
-    :func:`replay_glob` with ``maxFilesPerTrigger=1`` replays the table in
-    ``pieces`` micro-batches following ``order`` (for example the arrival
-    time). Piece bounds are approximate quantiles of ``order``; rows with a
-    null ``order`` go into the first piece. ``only`` restricts the write to
-    some piece numbers, so that a replay can be staged in several steps with
-    the same ``bounds``.
+    """Write ``df`` as ``pieces`` folders in ascending ``order``, one after another.
+
+    Each piece is its own folder ``piece-NNNNN``, written in parallel. A query
+    over :func:`replay_glob` that runs once after each piece replays the table
+    in ``pieces`` micro-batches following ``order`` (for example the arrival
+    time). A piece's bounds reach the scan, so of a table stored in that order
+    each piece reads its own part only. Bounds are approximate quantiles of
+    ``order``; rows with a null ``order`` go into the first piece. ``only``
+    restricts the write to some piece numbers, so that a replay can be staged
+    in several steps with the same ``bounds``.
     """
     if bounds is None:
         bounds = replay_bounds(df, order, pieces)
@@ -134,7 +121,7 @@ def stage_replay(
         if i == 0:
             cond = cond | col.isNull()
         path = join(folder, f"piece-{i:05d}")
-        df.where(cond).coalesce(1).write.parquet(path)
+        df.where(cond).write.parquet(path)
         paths.append(path)
     return paths
 

@@ -1,15 +1,17 @@
-"""Idempotent fan-out of one streaming result to several file sinks.
+"""Idempotent fan-out of one streaming result to several sinks.
 
 One ``foreachBatch`` function writes every sink from the same micro-batch, so
 the stream is read and its state kept once. Each sink's rows of micro-batch
 ``N`` go to their own ``batch_id=N`` folder in overwrite mode: a micro-batch
 replayed after a failure replaces exactly its own earlier output (the only
-thing ever overwritten), so every sink holds each row once.
+thing ever overwritten), so every sink holds each row once. A caller can
+supply its own writer for any sink; it gets the micro-batch's id with the rows
+and can replace a replayed micro-batch in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,8 @@ from surgescope.operators.outputs import alerts, counts_output, predictions
 from surgescope.sources.storage import join
 
 Projection = Callable[[DataFrame], DataFrame]
+#: Writes the rows of one micro-batch, given with its id; batch jobs write everything as batch 0.
+Writer = Callable[[DataFrame, int], None]
 
 DETECTION_SINKS: dict[str, Projection] = {
     "scored": lambda df: df,
@@ -32,14 +36,22 @@ def batch_folder(out_dir: str, sink: str, batch_id: int) -> str:
     return join(out_dir, sink, f"batch_id={batch_id}")
 
 
-def fanout(out_dir: str, sinks: dict[str, Projection]):
-    """A ``foreachBatch`` function writing every projection of a micro-batch."""
+def fanout(out_dir: str, sinks: dict[str, Projection], writers: Mapping[str, Writer] | None = None):
+    """A ``foreachBatch`` function writing every projection of a micro-batch.
+
+    Sinks named in ``writers`` are written by the caller's function, the others
+    as Parquet under ``out_dir``.
+    """
+    writers = writers or {}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             for name, project in sinks.items():
-                project(batch).write.mode("overwrite").parquet(batch_folder(out_dir, name, batch_id))
+                if name in writers:
+                    writers[name](project(batch), batch_id)
+                else:
+                    project(batch).write.mode("overwrite").parquet(batch_folder(out_dir, name, batch_id))
         finally:
             batch.unpersist()
 

@@ -38,6 +38,10 @@ def test_parse_reasons(spark):
         (0, "[1, 2]"),
         (0, "not json"),
         (0, '{"TargetIP":"t","timestampInMilliseconds":1}'),
+        *[(0, '{"targetIP":"t","timestampInMilliseconds":1}' + rest) for rest in (" trailing", "}", "]", '{"a":1}', ",{}")],
+        (0, "{'targetIP':'t','timestampInMilliseconds':1}"),
+        (0, '{"a":bad,"targetIP":"t","timestampInMilliseconds":1}'),
+        (0, ' {"a":1,"a":{"b":1,"b":2},"targetIP":"t","timestampInMilliseconds":1} '),
     ]
     got = msg.parse_messages(message_rows(spark, payloads)).orderBy("msg_offset").collect()
     assert [r.reason for r in got] == [
@@ -47,11 +51,13 @@ def test_parse_reasons(spark):
         "bad_time", "bad_time", "bad_time",
         "malformed", "malformed", "malformed", "malformed",
         "missing_target",
+        *["malformed"] * 7,
+        None,
     ]
     assert (got[0].source_ip, got[0].target_ip, got[0].timestamp_ms) == ("a", "t1", 1500)
     assert got[1].source_ip is None and got[1].target_ip == "t1"
     assert got[2].source_ip is None and got[2].target_ip == "​t1"
-    assert all(r.target_ip is None and r.timestamp_ms is None for r in got[3:])
+    assert all(r.target_ip is None and r.timestamp_ms is None for r in got[3:-1])
 
 
 def test_redelivered_messages_count_once(spark):

@@ -25,4 +25,4 @@ def test_json_and_csv_sources_bind_alike(spark, tmp_path):
         assert df.schema == TRAFFIC
         assert [tuple(r) for r in window_counts(bind_events(df)).collect()] == expected
     stream = read_events(spark, str(jdir), TRAFFIC, fmt="json", streaming=True)
-    assert stream.isStreaming and "event_time" in bind_events(stream).columns
+    assert stream.isStreaming and bind_events(stream).columns == ["key", "ts_ms"]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from frames import assert_same_rows
 from surgescope.operators.binding import bind_events
+from surgescope.operators.windows import window_counts
 from surgescope.plans import count_feed, events, messages, traffic
 from surgescope.session import run_dir
 from surgescope.sources.readers import read_table
@@ -26,13 +27,13 @@ def test_late_rows_and_last_window(spark):
     for i, times in enumerate(files):
         rows = [("s", "k", BASE + t, BASE + t) for t in times]
         spark.createDataFrame(rows, TRAFFIC).coalesce(1).write.parquet(join(staged, f"piece-{i:05d}"))
-    bound = bind_events(jobs.staged_stream(spark, staged, "traffic"))
+    bound = bind_events(jobs.staged_stream(spark, staged, "traffic", 1))
     writer = jobs.detection_query(spark, bound, run, detect=False)
-    run_available(writer)
+    run_available(spark, writer)
     counts = {(r.window_start_ms - BASE, r.window_count) for r in jobs.sink_rows(spark, run, "counts").collect()}
     assert counts == {(0, 2), (2000, 2)}
     drop_marker(spark, run.marker)
-    run_available(writer)
+    run_available(spark, writer)
     counts = {(r.window_start_ms - BASE, r.window_count) for r in jobs.sink_rows(spark, run, "counts").collect()}
     assert counts == {(0, 2), (2000, 2), (3000, 1)}
 
@@ -73,8 +74,12 @@ def test_watermark_and_flush_split_the_counts(spark, data_root):
 
 def test_restart_equals_uninterrupted_run(spark, data_root):
     d = f"{data_root}/sf0.001"
-    restarted = jobs.replay_with_restart(spark, d, pieces=4, stop_after=2)
-    whole = jobs.replay_with_restart(spark, d, pieces=4, stop_after=4)
+    restarted = jobs.replay_pieces(spark, d, "test-restart", 4)
+    whole = jobs.StreamRun(run_dir(spark, "test-whole"))
+    staged = join(whole.root, "input")
+    stage_replay(read_table(spark, d, "traffic"), staged, "received_ms", 4)
+    bound = bind_events(jobs.staged_stream(spark, staged, "traffic", 1))
+    jobs.replay(spark, jobs.detection_query(spark, bound, whole), whole)
     for sink in ("counts", "predictions", "alerts", "scored"):
         a = jobs.sink_rows(spark, restarted, sink)
         b = jobs.sink_rows(spark, whole, sink)
@@ -82,6 +87,25 @@ def test_restart_equals_uninterrupted_run(spark, data_root):
         assert sorted(a.collect()) == sorted(b.collect()), sink
 
 
+def test_times_before_1970_are_counted(spark):
+    run = jobs.StreamRun(run_dir(spark, "test-early"))
+    staged = join(run.root, "input")
+    rows = [("s", "k", t, 0) for t in (-1500, -1001, 5, 2500)]
+    early = spark.createDataFrame(rows, TRAFFIC)
+    early.write.parquet(join(staged, "piece-00000"))
+    bound = bind_events(jobs.staged_stream(spark, staged, "traffic"))
+    jobs.replay(spark, jobs.detection_query(spark, bound, run, detect=False), run)
+    assert sorted(jobs.sink_rows(spark, run, "counts").collect()) == sorted(window_counts(bind_events(early)).collect())
+
+
+def test_caller_sinks_hold_what_the_tables_would(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    kept = jobs.stream_caller_sinks(spark, d)
+    scored = traffic.scored_windows(spark, d)
+    want = scored.selectExpr("key", "window_start_ms", "stack(3, 'counts', window_count, 'predictions', prediction, 'alerts', if(is_alert, window_count, null)) as (sink, value)")
+    assert_same_rows(kept.toPandas(), want.where("value is not null").toPandas())
+
+
 def test_feed_streams_equal_batch(spark, data_root):
     d = f"{data_root}/sf0.001"
     assert jobs.events_stream_hourly_alerts(spark, d).count() == 103
@@ -107,13 +131,13 @@ def test_watermark_delay_holds_windows_open(spark):
     staged = join(run.root, "input")
     rows = [("s", "k", BASE + t, BASE + t) for t in (100, 1500, 2600, 5200)]
     spark.createDataFrame(rows, TRAFFIC).coalesce(1).write.parquet(join(staged, "piece-00000"))
-    bound = bind_events(jobs.staged_stream(spark, staged, "traffic"))
+    bound = bind_events(jobs.staged_stream(spark, staged, "traffic", 1))
     writer = jobs.detection_query(spark, bound, run, delay="2500 milliseconds", detect=False)
-    run_available(writer)
+    run_available(spark, writer)
     closed = sorted(r.window_start_ms - BASE for r in jobs.sink_rows(spark, run, "counts").collect())
     assert closed == [0, 1000]
     drop_marker(spark, run.marker)
-    run_available(writer)
+    run_available(spark, writer)
     closed = sorted(r.window_start_ms - BASE for r in jobs.sink_rows(spark, run, "counts").collect())
     assert closed == [0, 1000, 2000, 5000]
 
@@ -150,7 +174,7 @@ def test_time_ordered_pieces_stream_to_the_batch_result(spark, data_root):
     run = jobs.StreamRun(run_dir(spark, "test-ordered"))
     staged = join(run.root, "input")
     stage_replay(read_table(spark, d, "events"), staged, "event_id", 4)
-    bound = bind_events(jobs.staged_stream(spark, staged, "events"), "event_type", "ts")
+    bound = bind_events(jobs.staged_stream(spark, staged, "events", 1), "event_type", "ts")
     jobs.replay(spark, jobs.detection_query(spark, bound, run, size="1 hour"), run)
     assert jobs.last_batch(spark, run) >= 4
     assert_same_rows(
