@@ -3,17 +3,17 @@
 from itertools import groupby
 
 from surgescope.operators import report, summaries
-from surgescope.operators.detector import score
+from surgescope.operators.detector import SCORED_COLUMNS, score
 from test_detector import counts_frame, vector_rows
 
 
-def scored_small(spark):
+def scored_small(spark, *more):
     rows = vector_rows(gap_every=4) + [("lonely", 5000, 3), ("lonely", 6000, 9)]
-    return score(counts_frame(spark, rows)).cache()
+    return score(counts_frame(spark, rows), columns=[*SCORED_COLUMNS, *more]).cache()
 
 
 def test_episodes_match_runs(spark):
-    scored = scored_small(spark)
+    scored = scored_small(spark, "episode_start_ms")
     expected = []
     rows = sorted(scored.collect(), key=lambda r: (r.key, r.n))
     for key, series in groupby(rows, key=lambda r: r.key):
