@@ -4,6 +4,7 @@ import json
 
 from surgescope.operators.binding import bind_events
 from surgescope.operators.windows import window_counts
+from surgescope.plans import traffic
 from surgescope.sources.readers import read_events
 from surgescope.sources.schemas import TRAFFIC
 
@@ -26,3 +27,8 @@ def test_json_and_csv_sources_bind_alike(spark, tmp_path):
         assert [tuple(r) for r in window_counts(bind_events(df)).collect()] == expected
     stream = read_events(spark, str(jdir), TRAFFIC, fmt="json", streaming=True)
     assert stream.isStreaming and bind_events(stream).columns == ["key", "ts_ms"]
+
+
+def test_a_period_reads_no_later_events(spark, data_root, capsys):
+    traffic.alerts_in_period(spark, f"{data_root}/sf0.001", end_ms=1772582400000).explain("formatted")
+    assert "LessThan(timestamp_ms,1772582400000)" in capsys.readouterr().out

@@ -109,16 +109,19 @@ def test_caller_sinks_hold_what_the_tables_would(spark, data_root):
 def test_feed_streams_equal_batch(spark, data_root):
     d = f"{data_root}/sf0.001"
     assert jobs.events_stream_hourly_alerts(spark, d).count() == 103
-    assert_same_rows(
-        jobs.stream_message_detection(spark, d).toPandas(),
-        messages.message_anomaly_detection(spark, d).toPandas(),
-    )
     assert_same_rows(
         jobs.stream_count_feed_detection(spark, d).toPandas(),
         count_feed.count_feed_detection(spark, d).toPandas(),
     )
 
 
+def test_message_stream_raises_the_batch_alerts(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    want = messages.message_anomaly_detection(spark, d).toPandas()
+    assert len(want)
+    assert_same_rows(jobs.stream_message_detection(spark, d).toPandas(), want)
+
+
 def test_sink_fanout_counts(spark, data_root):
     d = f"{data_root}/sf0.001"
     rows = {r.sink: r.rows for r in jobs.stream_sink_fanout(spark, d).collect()}
