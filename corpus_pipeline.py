@@ -31,7 +31,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
+    """One document of each group of near copies, the one with the smallest id; rows that share that id all stay."""
     return without(docs, near_duplicates(docs).where("doc_id <> component_id"), "near-copies")
 
 
@@ -49,9 +49,9 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the mix, with ``taken``, the words to take of each, repeats counted."""
+    """The documents of the mix, with ``taken``, the words to take of each, repeats counted; it replaces a column of that name."""
     plan = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("planned"), "taken").dropDuplicates(["planned"])
-    return docs.join(plan, F.col("doc_id").eqNullSafe(F.col("planned"))).select(*[docs[c] for c in docs.columns], "taken")
+    return docs.join(plan, docs["doc_id"].eqNullSafe(plan["planned"])).select(*[docs[c] for c in docs.columns if c != "taken"], plan["taken"])
 
 
 STAGES = [
