@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from surgescope.llm.common import read, stored
 from surgescope.llm.contamination import find_contamination
-from surgescope.llm.language import UNKNOWN, held_out, predict_languages, train_languages
+from surgescope.llm.language import held_out, language_column, train_languages
 from surgescope.llm.mixing import mix_sources
 from surgescope.llm.repeats import remove_repeats
 from surgescope.llm.simhash import near_duplicates
+from surgescope.session import ship_package
 
 
 def without(docs: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
@@ -25,9 +26,11 @@ def without(docs: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in some language; those without a letter go."""
+    """Documents in some language, labelled or not; those without a letter go."""
     model = train_languages(docs.where(~held_out() & F.col("doc_id").isNotNull()))
-    return without(docs, predict_languages(docs, model).where(F.col("lang_pred") == UNKNOWN), "no-language")
+    ship_package(spark)
+    judged = docs.select(F.struct("*").alias("row"), language_column(F.col("text"), model).alias("found"))
+    return judged.where("found.has_letter").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

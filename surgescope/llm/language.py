@@ -116,6 +116,11 @@ def decode(model: LanguageModel, bits: np.ndarray) -> np.ndarray:
     return share / share.sum(axis=1, keepdims=True)
 
 
+def has_letter(texts: list[str | None]) -> np.ndarray:
+    """Whether each text holds a letter of any script."""
+    return np.array([t is not None and LETTER.search(t) is not None for t in texts], bool)
+
+
 def identify(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The language of each text, its share, and the lead over the next language."""
     grams, of = trigrams(texts)
@@ -126,11 +131,32 @@ def identify(texts: list[str | None], model: LanguageModel) -> tuple[list[str],
     share = decode(model, np.clip(bits * EVIDENCE, -LIMIT, LIMIT))
     ranked = np.sort(share, axis=1)
     lead = ranked[:, -1] - (ranked[:, -2] if len(model.languages) > 1 else 0)
-    letters = np.array([t is not None and LETTER.search(t) is not None for t in texts], bool)
+    letters = has_letter(texts)
     names = [model.languages[i] if x else UNKNOWN for i, x in zip(share.argmax(axis=1), letters, strict=True)]
     return names, np.where(letters, ranked[:, -1], 0.0), np.where(letters, lead, 0.0)
 
 
+def language_column(text: Column, model: LanguageModel, ambiguous_lead: float = 0.2) -> Column:
+    """What ``predict_languages`` finds for ``text``, as a struct that also tells if the text ``has_letter``.
+
+    Being a column, it stays with its row, whatever the row's id.
+    """
+
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for frame in text_batches(iter([batch.to_frame("text")]), "text", SLICE_CHARS):
+                texts = list(frame["text"])
+                if model.languages:
+                    names, score, lead = identify(texts, model)
+                else:
+                    names, score, lead = UNKNOWN, 0.0, 0.0
+                yield pd.DataFrame({"lang_pred": names, "score": score, "ambiguous": lead < ambiguous_lead, "has_letter": has_letter(texts)})
+
+    kind = "lang_pred string, score double, ambiguous boolean, has_letter boolean"
+    # Spark repeats deterministic functions wherever their result is used; this one should read each text once.
+    return F.pandas_udf(judge, kind).asNondeterministic()(text)
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel, ambiguous_lead: float = 0.2, id_column: str = "doc_id") -> DataFrame:
     """The language of every document, judged from its whole text alone.
 
@@ -141,19 +167,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, ambiguous_lead: flo
     learned. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
-
-    def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in text_batches(frames, "text", SLICE_CHARS):
-            if model.languages:
-                names, score, lead = identify(list(frame["text"]), model)
-            else:
-                names, score, lead = UNKNOWN, 0.0, 0.0
-            yield pd.DataFrame({"id": frame["id"], "lang_pred": names, "score": score, "ambiguous": lead < ambiguous_lead})
-
-    rows = docs.select(F.col(id_column).alias("id"), "text")
-    kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInPandas(predict, f"id {kind}, lang_pred string, score double, ambiguous boolean")
-    return found.withColumnRenamed("id", id_column)
+    found = docs.select(id_column, language_column(F.col("text"), model, ambiguous_lead).alias("found"))
+    return found.select(id_column, "found.lang_pred", "found.score", "found.ambiguous")
 
 
 def held_out(id_column: str = "doc_id") -> Column:

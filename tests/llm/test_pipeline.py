@@ -1,6 +1,7 @@
 """The corpus pipeline's stages on small odd tables. All texts are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 
@@ -51,6 +52,11 @@ def test_each_stage_takes_out_only_what_it_names(spark, docs, folder):
     assert texts == {i: (t, len(t or "")) for i, t in TEXTS.items()} | {2: ("", 0), 3: (left, len(left))}
 
 
+def test_unlabelled_documents_stay(spark, docs, folder):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert kept(STAGE["language"](spark, unlabelled, folder)) == {1, 2, 3, 7, 8}
+
+
 def test_stages_keep_the_columns(spark, docs, folder):
     for name, stage in STAGES:
         found = stage(spark, docs, folder)
