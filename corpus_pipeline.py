@@ -20,11 +20,6 @@ from surgescope.llm.simhash import near_duplicates
 from surgescope.session import ship_package
 
 
-def without(docs: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
-    """``docs`` less those whose id is in ``rejected``; documents without an id stay."""
-    return docs.join(stored(rejected.select("doc_id").distinct(), job), "doc_id", "left_anti").select(docs.columns)
-
-
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in some language, labelled or not; those without a letter go."""
     model = train_languages(docs.where(~held_out() & F.col("doc_id").isNotNull()))
@@ -34,8 +29,21 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; rows that share that id all stay."""
-    return without(docs, near_duplicates(docs).where("doc_id <> component_id"), "near-copies")
+    """One row of each group of near copies: the one with the smallest id, null ids last.
+
+    Rows that share that id are told apart by their content, so the same input
+    keeps the same row; of rows equal in every column one stays.
+    """
+    # Written first, because the numbers must not change between the reads below.
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    groups = near_duplicates(rows.select("number", "row.text"), id_column="number").select("number", F.col("component_id").alias("group"))
+    groups = stored(groups, "copy-groups")
+    copies = groups.where("number <> group")
+    copies = stored(copies.union(copies.select("group", "group").distinct()), "near-copies")
+    rank = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", F.xxhash64(F.col("row").cast("string")), "number")
+    first = rows.join(copies, "number").groupBy("group").agg(F.min(rank)["number"].alias("number"))
+    rejected = stored(copies.join(first, "number", "left_anti").select("number"), "rejected-copies")
+    return rows.join(rejected, "number", "left_anti").select("row.*")
 
 
 def no_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,13 +56,18 @@ def no_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that benchmark items do not contaminate."""
-    return without(docs, find_contamination(docs, read(spark, data_dir, "benchmark")).where("contaminated"), "contaminated")
+    # Rows share a name only if they share id and text, and then the decision is the same for them.
+    name = F.struct(F.xxhash64("doc_id", "text"), F.xxhash64(F.lit(1), "text", "doc_id"))
+    found = find_contamination(docs.select(name.alias("name"), "text"), read(spark, data_dir, "benchmark"), id_column="name")
+    rejected = stored(found.where("contaminated").select("name.*").toDF("a", "b").distinct(), "contaminated")
+    same = (F.xxhash64(docs["doc_id"], docs["text"]) == rejected["a"]) & (F.xxhash64(F.lit(1), docs["text"], docs["doc_id"]) == rejected["b"])
+    return docs.join(rejected, same, "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the mix, with ``taken``, the words to take of each, repeats counted; it replaces a column of that name."""
-    plan = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("planned"), "taken").dropDuplicates(["planned"])
-    return docs.join(plan, docs["doc_id"].eqNullSafe(plan["planned"])).select(*[docs[c] for c in docs.columns if c != "taken"], plan["taken"])
+    columns = [F.col("row")[name].alias(name) for name in docs.columns if name != "taken"]
+    return mix_sources(docs, whole_rows=True).where("taken > 0").select(*columns, "taken")
 
 
 STAGES = [

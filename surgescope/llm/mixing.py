@@ -54,6 +54,7 @@ def mix_sources(
     share: float = 1.5,
     most: float = 2.0,
     id_column: str = "doc_id",
+    whole_rows: bool = False,
 ) -> DataFrame:
     """How many words of every document the mix takes.
 
@@ -68,16 +69,18 @@ def mix_sources(
     columns are ignored. Rows that share an id share a place in the order; at
     the threshold each gives the same part of its words. The same input always
     gives the same mix. An empty table gives an empty result.
+
+    With ``whole_rows``, ``row`` (all columns of ``docs``, in a struct) takes
+    the id's place, so rows with null or shared ids keep their own numbers.
     """
-    rows = stored(
-        docs.select(
-            F.col(id_column).alias("id"),
-            "source",
-            F.coalesce(F.regexp_count("text", F.lit(SPACED_WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(F.col(id_column)).bitwiseAND(F.lit(2**63 - 1)).alias("place"),
-        ),
-        "mix-sizes",
+    given = docs.select(
+        (F.struct("*") if whole_rows else F.col(id_column)).alias("id"),
+        "source",
+        F.coalesce(F.regexp_count("text", F.lit(SPACED_WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(F.col(id_column)).bitwiseAND(F.lit(2**63 - 1)).alias("place"),
     )
+    # Whole rows are not written a second time, but read again at the end.
+    rows = stored(given.drop("id") if whole_rows else given, "mix-sizes")
     goals = targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     times = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     goals = goals.withColumn("times", times)
@@ -90,8 +93,8 @@ def mix_sources(
         .otherwise(0)
     )
     goals = goals.join(edges, F.col("of").eqNullSafe(F.col("edge_of")), "left")
-    return rows.join(goals, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        F.col("id").alias(id_column),
+    return (given if whole_rows else rows).join(goals, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        F.col("id").alias("row" if whole_rows else id_column),
         "size",
         "source_size",
         "target",
@@ -124,6 +127,6 @@ def thresholds(rows: DataFrame, goals: DataFrame) -> DataFrame:
         if left.isEmpty():
             break
         inside = F.col("source").eqNullSafe(F.col("of")) & (bucket == F.col("bucket"))
-        rest = rest.join(left, inside).select("id", "source", "size", "place")
+        rest = rest.join(left, inside).select("source", "size", "place")
         left = left.drop("bucket")
     return found

@@ -57,6 +57,24 @@ def test_unlabelled_documents_stay(spark, docs, folder):
     assert kept(STAGE["language"](spark, unlabelled, folder)) == {1, 2, 3, 7, 8}
 
 
+def test_rows_with_null_or_shared_ids_get_their_own_decisions(spark, docs, folder):
+    clean, copied, leaked = words(2000, 50), words(3000, 50), words(500, 13) + " " + words(4000, 20)
+
+    def stage(name, rows):
+        table = spark.createDataFrame([(i, t, "en", "web") for i, t in rows], "doc_id long, text string, lang string, source string")
+        return sorted(((r.doc_id, r.text) for r in STAGE[name](spark, table, folder).collect()), key=str)
+
+    assert stage("language", [(None, "12 !"), (1, "12 !"), (1, clean)]) == [(1, clean)]
+    assert stage("benchmarks", [(None, leaked), (None, clean), (1, leaked), (1, clean)]) == [(1, clean), (None, clean)]
+    copies = [(None, copied), (2, copied), (2, copied), (3, copied), (3, clean), (None, words(5000, 50)), (None, words(5000, 50))]
+    assert stage("near copies", copies) == [(2, copied), (3, clean), (None, words(5000, 50))]
+
+    mix = [(1, words(0, 400), "en", "web"), (1, "short text", "en", "web"), (1, "", "en", "web"), (None, words(0, 9), "en", None)]
+    table = spark.createDataFrame(mix, "doc_id long, text string, lang string, source string")
+    taken = STAGE["source mix"](spark, table, folder).collect()
+    assert taken and all(0 < r.taken <= 2 * len(r.text.split()) for r in taken)
+
+
 def test_stages_keep_the_columns(spark, docs, folder):
     for name, stage in STAGES:
         found = stage(spark, docs, folder)
