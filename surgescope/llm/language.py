@@ -73,16 +73,17 @@ def codewords(count: int, seed: int = 1) -> np.ndarray:
 def train_languages(labelled: DataFrame, per_language: int = 10_000) -> LanguageModel:
     """Fit the classifiers on columns text and lang of ``labelled``.
 
-    About ``per_language`` texts of each language are used, chosen by a hash of
-    the text, or all if there are fewer. Only trigram counts, one row of fixed
+    About ``per_language`` distinct texts of each language are used, chosen by a
+    hash of the text, or all if there are fewer; copies count once. Only trigram counts, one row of fixed
     size for each language, reach the driver.
     """
     ship_package(labelled.sparkSession)
-    known = labelled.where("text is not null and lang is not null").select("text", "lang")
+    known = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("name"))
     # Written first, so that Spark knows it is small and need not move the texts to join it.
-    share = stored(known.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share")), "language-shares")
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = known.join(share, "lang").where(draw < F.col("share")).select("text", "lang").repartition(16)
+    share = stored(known.groupBy("lang").agg((F.lit(per_language) / F.count_distinct("name")).alias("share")), "language-shares")
+    draw = F.pmod("name", F.lit(1_000_000)) / 1_000_000
+    drawn = known.join(share, "lang").where(draw < F.col("share")).dropDuplicates(["lang", "name"])
+    sample = drawn.select("text", "lang").repartition(16)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

@@ -113,6 +113,16 @@ def test_language_of_held_out_texts(spark, docs, none):
     assert {r.lang_pred for r in predict_languages(docs, train_languages(none)).collect()} == {"und"}
 
 
+def test_copies_count_once_in_training(spark):
+    def model(copies):
+        rows = [(f"the thing number {i}", "en") for i in range(50)] + [(f"une maison {i}", "fr") for i in range(3)] * copies
+        return train_languages(spark.createDataFrame(rows, "text string, lang string"), per_language=5)
+
+    once, often = model(1), model(2000)
+    assert once.languages == often.languages == ("en", "fr")
+    assert (once.weights == often.weights).all()
+
+
 def test_fingerprints_follow_the_next_document(docs, none):
     got = {r.doc_id: r for r in compare_fingerprints(docs).collect()}
     order = sorted(DOCS, key=lambda d: -1 if d[0] is None else d[0], reverse=True)
