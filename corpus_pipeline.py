@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from surgescope.llm.common import read, stored
 from surgescope.llm.contamination import find_contamination
-from surgescope.llm.language import held_out, language_column, train_languages
+from surgescope.llm.language import UNKNOWN, held_out, language_column, train_languages
 from surgescope.llm.mixing import mix_sources
 from surgescope.llm.repeats import remove_repeats
 from surgescope.llm.simhash import near_duplicates
@@ -21,11 +21,13 @@ from surgescope.session import ship_package
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in some language, labelled or not; those without a letter go."""
+    """Documents in some language; those without a letter go. A null lang becomes the language found, unless that is in doubt."""
     model = train_languages(docs.where(~held_out() & F.col("doc_id").isNotNull()))
     ship_package(spark)
     judged = docs.select(F.struct("*").alias("row"), language_column(F.col("text"), model).alias("found"))
-    return judged.where("found.has_letter").select("row.*")
+    sure = F.when(~F.col("found.ambiguous") & (F.col("found.lang_pred") != UNKNOWN), F.col("found.lang_pred"))
+    new = {"lang": F.coalesce("row.lang", sure)}
+    return judged.where("found.has_letter").select(*[new.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

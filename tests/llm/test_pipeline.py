@@ -57,6 +57,14 @@ def test_unlabelled_documents_stay(spark, docs, folder):
     assert kept(STAGE["language"](spark, unlabelled, folder)) == {1, 2, 3, 7, 8}
 
 
+def test_missing_languages_are_filled_in(spark, folder):
+    en, fr = "the thing that was with her this morning", "les choses que nous avons dans cette maison"
+    rows = [(i, f"{en if i % 2 else fr} {i}", ("en" if i % 2 else "fr") if i < 40 else None) for i in range(44)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in STAGE["language"](spark, table, folder).collect()}
+    assert found == {i: "en" if i % 2 else "fr" for i in range(44)}
+
+
 def test_rows_with_null_or_shared_ids_get_their_own_decisions(spark, docs, folder):
     clean, copied, leaked = words(2000, 50), words(3000, 50), words(500, 13) + " " + words(4000, 20)
 
