@@ -41,6 +41,12 @@ BOILERPLATE_NAMES = frozenset(
     "footer form header login masthead menu modal nav navbar navigation newsletter notice notification notifications pagination popup promo promoted "
     "promotion related replies reply search share sharing sidebar signup skip social sponsor sponsored subscribe tags toc toolbar widget".split()
 )
+#: Of these names, those of places that hold other articles or comments once the page's own article has begun.
+ELSEWHERE = frozenset(
+    "ad ads advert advertisement advertising comment comments disqus footer nav promo promoted promotion related replies sidebar sponsor sponsored widget".split()
+)
+#: Elements around the whole page or article, whose names tell of its layout.
+WHOLE = frozenset("html body main".split())
 ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -67,23 +73,32 @@ class Section:
         return self.boilerplate + 3 * links, self.article + (1 - links) * min(chars / 100, 3.0)
 
 
-def _hints(tag: str, more: str, inside: bool) -> tuple[float, float]:
-    """Evidence for article and for boilerplate in an element's name, class, id and role."""
+def _hints(tag: str, more: str, inside: bool, begun: bool) -> tuple[float, float, float]:
+    """Evidence for article and for boilerplate in an element's name, class, id and role.
+
+    The last number is the evidence for boilerplate that also holds for an
+    article or main element inside. A form or a name such as has-sidebar may
+    wrap the page's article, so it does not.
+    """
     article = MARKED / 4 if tag in ARTICLE else 0.0
     boilerplate = MARKED if tag in BOILERPLATE and not (inside and tag == "header") else 0.0
+    firm = 0.0 if tag in ("form", "fieldset") else boilerplate
     if more:
         words = {w.lower() for names in NAMES.findall(more) for w in NAME.findall(names)}
-        if words & BOILERPLATE_NAMES:
+        if words & BOILERPLATE_NAMES and tag not in WHOLE:
             boilerplate = MARKED
+            if begun and words & ELSEWHERE:
+                firm = MARKED
         elif words & ARTICLE_NAMES:
             article = max(article, MARKED / 8)
-    return article, boilerplate
+    return article, boilerplate, firm
 
 
 def sections(html: str) -> list[Section]:
     """The text of a page, block by block, grouped by the element it stands in."""
     found: list[Section] = []
-    stack = [("", 0, 0.0, 0.0)]  # tag, number, evidence for article, for boilerplate
+    stack = [("", 0, 0.0, 0.0, 0.0)]  # tag, number, evidence for article, for boilerplate, for boilerplate in articles inside
+    begun = False
     text, linked, number, at, links = [], 0, 0, 0, 0
 
     def flush() -> None:
@@ -121,6 +136,7 @@ def sections(html: str) -> list[Section]:
         flush()
         if m["end"]:
             place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            begun = begun or tag == "main"
             if place:
                 del stack[place:]
         elif tag not in VOID:
@@ -128,8 +144,10 @@ def sections(html: str) -> list[Section]:
             if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option") and stack[-1][0] == tag or stack[-1][0] == "p":
                 stack.pop()
             number += 1
-            article, boilerplate = _hints(tag, m["more"], stack[-1][2] > 0)
-            stack.append((tag, number, max(article, stack[-1][2]), max(boilerplate, stack[-1][3])))
+            article, boilerplate, firm = _hints(tag, m["more"], stack[-1][2] > 0, begun)
+            begun = begun or tag == "article"
+            inherited = stack[-1][4 if tag in ARTICLE else 3]
+            stack.append((tag, number, max(article, stack[-1][2]), max(boilerplate, inherited), max(firm, stack[-1][4])))
     add(html[at:])
     flush()
     return found

@@ -172,6 +172,16 @@ PAGE = (
 )
 
 
+@pytest.mark.parametrize("wrapper", ["div class='has-sidebar'", "div id=share-page", "form id=page", "main class=with-header"])
+def test_layout_names_around_an_article_do_not_hide_it(wrapper):
+    text = "A & B\nFirst line goes on\nSecond line."
+    tag = wrapper.split()[0]
+    wrapped = PAGE.replace("<article>", f"<{wrapper}><article>").replace("</article>", f"</article></{tag}>")
+    assert main_text(wrapped) == text
+    assert main_text(PAGE.replace("<body>", "<body class='single right-sidebar'>")) == text
+    assert main_text(PAGE.replace("<p>Nice!</p>", "<article><p>Nice!</p></article>")) == text
+
+
 def test_page_text_and_archive(spark, tmp_path):
     assert main_text(PAGE) == "A & B\nFirst line goes on\nSecond line."
     assert minimum_cut([(0, 5), (1, 0), (9, 0)], [(0, 1, 2.0), (1, 2, 0.5)]) == [True, True, False]
