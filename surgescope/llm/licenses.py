@@ -35,6 +35,23 @@ class Notice:
 #: Phrases that name a licence by themselves.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
+#: Creative Commons licences by their short names.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _creative_commons() -> list[Notice]:
+    """The short and the long name of each licence; the version keeps BY apart from BY-SA."""
+    names = [(f"cc-{short.lower()}", f"{name} {version}") for short, long in CREATIVE_COMMONS.items() for name in (f"CC {short}", f"Commons {long}") for version in ("4.0", "3.0", "2.5", "2.0")]
+    return [Notice(label, name, " ".join(re.findall("[a-z0-9]+", name.lower()))) for label, name in names]
+
+
 NOTICES = (
     Notice("apache", "Licensed under the Apache License, Version 2.0", "apache license version 2 0"),
     Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "source and binary forms"),
@@ -46,6 +63,27 @@ NOTICES = (
     Notice("mit", "Released under the MIT License", "mit license"),
     Notice("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", "mozilla public license"),
     Notice("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered software"),
+    Notice("agpl", "GNU Affero General Public License", "affero general public license"),
+    Notice("artistic", "Licensed under the Artistic License", "the artistic license"),
+    Notice("boost", "Distributed under the Boost Software License, Version 1.0", "boost software license"),
+    Notice("bsd", "Licensed under the BSD License", "bsd license"),
+    Notice("bsd", "BSD 2-Clause", "bsd 2 clause"),
+    Notice("bsd", "BSD 3-Clause", "bsd 3 clause"),
+    Notice("cc0", "CC0 1.0", "cc0 1 0"),
+    Notice("cc0", "Licensed under CC0", "under cc0"),
+    Notice("cc0", "Creative Commons Zero", "creative commons zero"),
+    Notice("cddl", "Common Development and Distribution License", "common development and distribution license"),
+    Notice("epl", "Eclipse Public License", "eclipse public license"),
+    Notice("eupl", "European Union Public Licence", "european union public licence"),
+    Notice("gfdl", "GNU Free Documentation License", "gnu free documentation license"),
+    Notice("isc", "ISC License", "isc license"),
+    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "with or without fee is hereby granted"),
+    Notice("lgpl", "GNU Lesser General Public License", "lesser general public license"),
+    Notice("mpl", "Mozilla Public License", "mozilla public license"),
+    Notice("ofl", "SIL Open Font License", "open font license"),
+    Notice("zlib", "zlib License", "zlib license"),
+    Notice("zlib", "This software is provided 'as-is', without any express or implied warranty", "provided as is without any express or implied warranty"),
+    *_creative_commons(),
 )
 
 

@@ -155,6 +155,21 @@ def test_licenses(docs, none):
     assert scan_licenses(none).count() == 0
 
 
+def test_common_licence_wordings(spark):
+    wordings = {
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-SA 4.0": "cc-by-sa",
+        "Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by-sa",
+        "Licensed under CC0": "cc0",
+        "Released under the ISC License": "isc",
+        "made available under the terms of the Eclipse Public License v2.0": "epl",
+    }
+    docs = spark.createDataFrame([(i, f"{words(0, 9)} {t}. {words(9, 9)}") for i, t in enumerate(wordings)], "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in scan_licenses(docs).collect()}
+    assert all(label in got[i] for i, label in enumerate(wordings.values())), got
+    assert got[0] == ["cc-by"] and got[1] == ["cc-by-sa"]
+
+
 def test_urls(spark):
     urls = ["http://A.example.net/en/1", "http://x.net/1?a", "http://example.com/de/", "http://a.org/fr/2#x", "http://b.org", "none", None, "http://xnet/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
