@@ -63,7 +63,7 @@ def _marked(mark: str):
     return lambda word: F.concat(F.lit(mark), word)
 
 
-def mine_rules(labelled: DataFrame, least_support: float = 0.01, least_confidence: float = 0.9, most_tokens: int = 3) -> DataFrame:
+def mine_rules(labelled: DataFrame, least_support: float = 0.01, least_confidence: float = 0.9) -> DataFrame:
     """Rules (first, tokens, verdict, confidence, support) from columns tokens and verdict.
 
     ``first`` is the rule's rarest token, under which the rule is filed.
@@ -71,7 +71,7 @@ def mine_rules(labelled: DataFrame, least_support: float = 0.01, least_confidenc
     items = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(VERDICT), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(items)
     rules = (
-        model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit(VERDICT)) & (F.size("antecedent") <= most_tokens) & (F.col("lift") > 1))
+        model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit(VERDICT)) & (F.col("lift") > 1))
         .where(~F.exists("antecedent", lambda t: F.startswith(t, F.lit(VERDICT))))
         .select(
             F.array_sort("antecedent").alias("needs"),

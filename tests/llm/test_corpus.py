@@ -14,7 +14,7 @@ from surgescope.llm.licenses import scan_licenses
 from surgescope.llm.mixing import mix_sources
 from surgescope.llm.repeats import remove_repeats
 from surgescope.llm.simhash import near_duplicates, near_links, simhash
-from surgescope.llm.urls import judge_urls
+from surgescope.llm.urls import judge_urls, mine_rules
 from surgescope.llm.warc import read_archive, write_archive
 
 SCHEMA = "doc_id long, text string, source string, lang string, size long, row string, kept string, label string"
@@ -181,6 +181,12 @@ def test_urls(spark):
     assert judge_urls(pages.where("page_id < 0")).count() == 0
 
 
+def test_rules_may_need_many_tokens(spark):
+    rows = [(list("abcd"), "block")] * 5 + [(list(t), "allow") for t in ("abc", "abd", "acd", "bcd")] * 5
+    rules = mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string")).collect()
+    assert (list("abcd"), "block") in [(r.needs, r.verdict) for r in rules]
+
+
 PAGE = (
     "<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1>"
     "<p>First  line<br>goes on<p>Second <b>line</b>.</article><section class=comments><p>Nice!</p></section><footer>Us</footer></body></html>"
