@@ -14,6 +14,7 @@ from surgescope.llm.licenses import scan_licenses
 from surgescope.llm.mixing import mix_sources
 from surgescope.llm.repeats import remove_repeats
 from surgescope.llm.simhash import near_duplicates
+from surgescope.llm.toxicity import score_toxicity, train_toxicity
 from surgescope.llm.urls import judge_urls
 from surgescope.llm.warc import read_archive, write_archive
 from surgescope.session import run_dir
@@ -92,3 +93,10 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "archive")
     write_archive(read(spark, data_dir, "pages"), folder)
     return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model learned from the labelled documents that are not held out."""
+    docs = read(spark, data_dir, "documents")
+    model = train_toxicity(docs.where(~held_out()), read(spark, data_dir, "labels"))
+    return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
