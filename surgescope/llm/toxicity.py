@@ -194,7 +194,7 @@ def toxicity_column(text: Column, model: ToxicityModel) -> Column:
                 for frame in text_batches(iter([batch.to_frame("text")]), "text", SLICE_CHARS)
             ]
             odds = np.concatenate([*scores, np.zeros(0)])
-            yield pd.Series(1 / (1 + np.exp(-np.clip(odds, -700, 700))))
+            yield pd.Series(np.exp(-np.logaddexp(0, -odds)))
 
     return F.pandas_udf(judge, "double").asNondeterministic()(text)
 
