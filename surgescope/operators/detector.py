@@ -126,14 +126,11 @@ def score(
     workers. ``initial_state``
     (columns of ``DETECTOR_STATE``, one row per key) continues keys from a
     saved state instead of starting them fresh, as a daily incremental run
-    does. Streams are scored by the stateful processor in
-    :mod:`surgescope.streaming`.
+    does. Streams are scored one micro-batch at a time, see
+    :mod:`surgescope.streaming.detector`.
     """
     if counts.isStreaming:
-        from surgescope.streaming.detector import score_stream
-
-        scored = score_stream(counts, config)
-        return (scored.where(only) if only else scored).select(*columns or SCORED_COLUMNS)
+        raise ValueError("a stream is scored in its micro-batches; start it with streaming.jobs.detection_query")
     ship_package(counts.sparkSession)
     rows = counts.select(
         F.col("key").cast("string"),

@@ -1,69 +1,76 @@
-"""The detector as a stateful stream operator.
+"""The detector on a stream: every micro-batch is one sorted scan that continues from saved state.
 
-Closed window counts reach the processor grouped by key, possibly several per
-key in one micro-batch and in any order. Each key's new windows are sorted by
-start and folded from the key's stored state with the same step function the
-batch scan uses, so batch and stream agree exactly. State is one small row
-per key in the RocksDB state store, checkpointed with the query; it has no
-expiry, because expiring it would restart a key's warm-up.
+The windows that a micro-batch closes are scored by the same scan as in batch,
+seeded with each key's state. Spark sorts the windows and spills if it must, so
+a key may bring any backlog, and the keys of a task share one pass instead of
+each waiting for a call of its own.
+
+State is a table with a folder for each micro-batch. It holds the keys scored
+in that micro-batch, and every few micro-batches all keys, so little is written
+and few folders are read. A micro-batch reads only folders before its own and
+replaces its own when it is replayed. State has no expiry, because a key
+without it would start its warm-up again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surgescope.config import DEFAULT_CONFIG, DetectorConfig
-from surgescope.functions.model import SCORE_FIELDS, DetectorState, score_series
-from surgescope.session import ship_package
-from surgescope.sources.schemas import SCORED
-
-STATE_SCHEMA = "n long, mean double, mean_sq double, in_anomaly boolean"
-SCORED_COLUMNS = [f.name for f in SCORED.fields]
+from surgescope.operators.detector import carry_state, score, state_after
+from surgescope.sources.schemas import COUNTS, DETECTOR_STATE, SCORED
+from surgescope.sources.storage import exists, join
+from surgescope.streaming.sinks import DETECTION_SINKS, Writer, batch_folder, write_sinks
 
+#: Every so many micro-batches the state of all keys is written, in between only that of the keys scored.
+WHOLE_STATE_EVERY = 20
 
-class DetectorProcessor(StatefulProcessor):
-    """Scores each key's closed windows in time order from its stored state."""
 
-    def __init__(self, config: DetectorConfig = DEFAULT_CONFIG) -> None:
-        self.config = config
+def saved_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
+    """Each key's state before micro-batch ``batch_id``; None if there is none yet."""
+    first = (batch_id - 1) // WHOLE_STATE_EVERY * WHOLE_STATE_EVERY
+    folders = [(i, join(state_dir, f"batch_id={i}")) for i in range(max(first, 0), batch_id)]
+    parts = [spark.read.schema(DETECTOR_STATE).parquet(path).withColumn("batch_id", F.lit(i)) for i, path in folders if exists(spark, path)]
+    if not parts:
+        return None
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    names = DETECTOR_STATE.fieldNames()
+    latest = every.groupBy("key").agg(F.max_by(F.struct(*names[1:]), "batch_id").alias("state"))
+    return latest.select("key", "state.*")
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("detector", STATE_SCHEMA)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frames = list(rows)
-        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        order = np.argsort(batch["window_start_ms"].to_numpy(), kind="stable")
-        starts = batch["window_start_ms"].to_numpy()[order]
-        counts = batch["window_count"].to_numpy()[order]
-        stored = self.state.get()
-        start = DetectorState(int(stored[0]), float(stored[1]), float(stored[2]), bool(stored[3])) if stored else None
-        final, cols = score_series(counts.tolist(), start, self.config)
-        self.state.update((final.n, final.mean, final.mean_sq, final.in_anomaly))
-        data = {
-            "key": [key[0]] * len(starts),
-            "window_start_ms": starts,
-            "window_count": counts,
-        }
-        for name in SCORE_FIELDS:
-            data[name] = pd.array(cols[name], dtype="Int64") if name == "expected" else cols[name]
-        yield pd.DataFrame(data, columns=SCORED_COLUMNS)
+def detector_sinks(
+    sinks_dir: str, state_dir: str, config: DetectorConfig = DEFAULT_CONFIG, writers: Mapping[str, Writer] | None = None
+):
+    """A ``foreachBatch`` function that scores closed ``(key, window_start_ms, window_count)`` rows and writes every sink.
 
-    def close(self) -> None:
-        pass
+    The closed windows are written first and read back, so the stream's own
+    aggregation runs once, and everything after it can be repeated from files
+    if an executor is lost.
+    """
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        closed = batch_folder(sinks_dir, "closed" if "counts" in (writers or {}) else "counts", batch_id)
+        batch.write.mode("overwrite").parquet(closed)
+        rows = spark.read.schema(COUNTS).parquet(closed)
+        before = saved_state(spark, state_dir, batch_id)
+        if rows.isEmpty():
+            scored = spark.createDataFrame([], SCORED)
+        else:
+            # Only keys with new windows need their state.
+            seeds = before.join(rows.select("key").distinct(), "key", "left_semi") if before else None
+            path = batch_folder(sinks_dir, "scored", batch_id)
+            score(rows, config, initial_state=seeds).write.mode("overwrite").parquet(path)
+            scored = spark.read.schema(SCORED).parquet(path)
+        done = {"counts"} - set(writers or {}) | ({"scored"} if not rows.isEmpty() else set())
+        write_sinks(scored, batch_id, sinks_dir, {n: p for n, p in DETECTION_SINKS.items() if n not in done}, writers)
+        after = carry_state(before, scored) if batch_id % WHOLE_STATE_EVERY == 0 else state_after(scored)
+        after.write.mode("overwrite").parquet(join(state_dir, f"batch_id={batch_id}"))
 
-def score_stream(counts: DataFrame, config: DetectorConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Score a stream of closed ``(key, window_start_ms, window_count)`` rows."""
-    ship_package(counts.sparkSession)
-    return counts.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=DetectorProcessor(config),
-        outputStructType=SCORED,
-        outputMode="Append",
-        timeMode="None",
-    )
+    return write_batch

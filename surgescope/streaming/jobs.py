@@ -1,8 +1,8 @@
 """Streaming detection jobs and their bounded replays over stored tables.
 
 Every job is one streaming query: source, bind, watermark, window counts in
-append mode, the stateful detector, and a ``foreachBatch`` fan-out to file
-sinks. The query functions here replay a stored table through that query
+append mode, and a ``foreachBatch`` function that scores the closed windows from
+saved state and writes the sinks. The query functions here replay a stored table through that query
 (``availableNow``), flush the last open windows with the end-of-input marker,
 and return what the sinks hold.
 """
@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgescope.config import DEFAULT_CONFIG, DEFAULT_WINDOW_MS, DetectorConfig
+from surgescope.functions.timecols import MINUTE_MS
 from surgescope.operators import messages as msg
 from surgescope.operators.binding import bind_events
 from surgescope.operators.count_feed import usable_count_rows
-from surgescope.operators.windows import window_counts
+from surgescope.operators.windows import StreamClock, window_counts
 from surgescope.session import run_dir, ship_package
 from surgescope.sources.readers import read_table
 from surgescope.sources.schemas import TABLE_SCHEMAS, TRAFFIC_COUNTS
 from surgescope.sources.storage import join, list_names
-from surgescope.streaming.detector import score_stream
+from surgescope.streaming.detector import detector_sinks
 from surgescope.streaming.replay import (
     MARKER_KEY,
     MARKER_MS,
@@ -36,12 +37,12 @@ from surgescope.streaming.replay import (
     stage_replay,
     with_marker,
 )
-from surgescope.streaming.sinks import COUNT_SINKS, DETECTION_SINKS, Writer, batch_folder, fanout, read_sink
+from surgescope.streaming.sinks import COUNT_SINKS, Writer, batch_folder, fanout, read_sink
 
 
 @dataclass
 class StreamRun:
-    """Folders of one streaming job: sinks, checkpoint and marker source."""
+    """Folders of one streaming job: sinks, detector state, checkpoint and marker source."""
 
     root: str
 
@@ -49,6 +50,10 @@ class StreamRun:
     def sinks(self) -> str:
         return join(self.root, "sinks")
 
+    @property
+    def state(self) -> str:
+        return join(self.root, "state")
+
     @property
     def checkpoint(self) -> str:
         return join(self.root, "checkpoint")
@@ -77,14 +82,17 @@ def staged_stream(spark: SparkSession, folder: str, name: str, files_per_batch:
     return reader.parquet(replay_glob(folder))
 
 
-def sink_query(result: DataFrame, run: StreamRun, sinks, writers: Mapping[str, Writer] | None = None):
-    """Writer sending every micro-batch of ``result`` to ``sinks``."""
-    ship_package(result.sparkSession)
-    return (
-        result.writeStream.foreachBatch(fanout(run.sinks, sinks, writers))
-        .option("checkpointLocation", run.checkpoint)
-        .outputMode("append")
-    )
+def sink_query(
+    counts: DataFrame,
+    run: StreamRun,
+    config: DetectorConfig = DEFAULT_CONFIG,
+    detect: bool = True,
+    writers: Mapping[str, Writer] | None = None,
+):
+    """Writer sending every micro-batch of closed windows to the sinks, scored first if ``detect``."""
+    ship_package(counts.sparkSession)
+    write = detector_sinks(run.sinks, run.state, config, writers) if detect else fanout(run.sinks, COUNT_SINKS, writers)
+    return counts.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint).outputMode("append")
 
 
 def detection_query(
@@ -107,8 +115,7 @@ def detection_query(
     and :func:`run_available` sees to.
     """
     counts = window_counts(with_marker(spark, bound, run.marker), size, delay)
-    result = score_stream(counts, config) if detect else counts
-    return sink_query(result, run, DETECTION_SINKS if detect else COUNT_SINKS, writers)
+    return sink_query(counts, run, config, detect, writers)
 
 
 def replay(spark: SparkSession, writer, run: StreamRun, flush: bool = True, marker=None) -> int:
@@ -324,23 +331,17 @@ def stream_count_feed_detection(
     address. Returns the scored rows.
     """
     run = StreamRun(run_dir(spark, "count-stream"))
-    rows = usable_count_rows(table_stream(spark, data_dir, "traffic_counts")).withColumn(
-        "event_time", F.timestamp_millis("window_start_ms")
-    )
-    rows = rows.unionByName(marker_stream(spark, run.marker, TRAFFIC_COUNTS, "window_start_ms"))
+    rows = usable_count_rows(table_stream(spark, data_dir, "traffic_counts"))
+    rows = rows.unionByName(marker_stream(spark, run.marker, TRAFFIC_COUNTS))
+    clock = StreamClock(MINUTE_MS)
     latest = (
-        rows.withWatermark("event_time", f"{delay_ms} milliseconds")
-        .groupBy("collector", "ip", F.window("event_time", "1 minute"))
-        .agg(
-            F.max_by("window_count", "emitted_ms").alias("window_count"),
-        )
-    )
-    merged = latest.groupBy("ip", "window").agg(F.sum("window_count").alias("window_count")).select(
-        F.col("ip").alias("key"),
-        F.unix_millis("window.start").alias("window_start_ms"),
-        "window_count",
+        rows.withColumns(clock.columns(F.col("window_start_ms")))
+        .withWatermark("event_time", f"{delay_ms} milliseconds")
+        .groupBy("collector", "ip", *clock.group())
+        .agg(F.max_by("window_count", "emitted_ms").alias("window_count"))
     )
-    writer = sink_query(score_stream(merged), run, DETECTION_SINKS)
+    merged = latest.groupBy("ip", "w", "outside").agg(F.sum("window_count").alias("window_count"))
+    writer = sink_query(merged.select(F.col("ip").alias("key"), clock.start(), "window_count"), run)
     marker = ((MARKER_KEY, MARKER_KEY, MARKER_MS, 1, MARKER_MS), TRAFFIC_COUNTS)
     replay(spark, writer, run, marker=marker)
     return sink_rows(spark, run, "scored").select(

@@ -17,25 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from surgescope.operators.windows import LAST_MS
 from surgescope.session import ROCKSDB_PROVIDER
 from surgescope.sources.storage import join, make_dirs
 
-# Event time of the end-of-input marker: far beyond any real event, still a
-# valid Spark timestamp (about year 255,000).
-MARKER_MS = 8_000_000_000_000_000
+# Event time of the end-of-input marker: the last one a stream's clock follows.
+MARKER_MS = LAST_MS
 MARKER_KEY = "end-of-input"
 
 BOUND_MARKER = T.StructType([T.StructField("key", T.StringType()), T.StructField("ts_ms", T.LongType())])
 
 
-def marker_stream(
-    spark: SparkSession, marker_dir: str, schema: T.StructType = BOUND_MARKER, time: str = "ts_ms"
-) -> DataFrame:
-    """Marker rows of ``schema`` read from ``marker_dir`` as a stream, with
-    ``event_time`` taken from the epoch-millisecond column ``time``."""
+def marker_stream(spark: SparkSession, marker_dir: str, schema: T.StructType = BOUND_MARKER) -> DataFrame:
+    """Marker rows of ``schema`` read from ``marker_dir`` as a stream."""
     make_dirs(spark, marker_dir)
-    rows = spark.readStream.schema(schema).parquet(marker_dir)
-    return rows.withColumn("event_time", F.timestamp_millis(time))
+    return spark.readStream.schema(schema).parquet(marker_dir)
 
 
 def with_marker(spark: SparkSession, bound: DataFrame, marker_dir: str) -> DataFrame:

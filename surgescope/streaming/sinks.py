@@ -36,22 +36,28 @@ def batch_folder(out_dir: str, sink: str, batch_id: int) -> str:
     return join(out_dir, sink, f"batch_id={batch_id}")
 
 
-def fanout(out_dir: str, sinks: dict[str, Projection], writers: Mapping[str, Writer] | None = None):
-    """A ``foreachBatch`` function writing every projection of a micro-batch.
+def write_sinks(
+    rows: DataFrame, batch_id: int, out_dir: str, sinks: Mapping[str, Projection], writers: Mapping[str, Writer] | None = None
+) -> None:
+    """Write every projection of one micro-batch's ``rows``.
 
     Sinks named in ``writers`` are written by the caller's function, the others
     as Parquet under ``out_dir``.
     """
-    writers = writers or {}
+    for name, project in sinks.items():
+        if name in (writers or {}):
+            writers[name](project(rows), batch_id)
+        else:
+            project(rows).write.mode("overwrite").parquet(batch_folder(out_dir, name, batch_id))
+
+
+def fanout(out_dir: str, sinks: Mapping[str, Projection], writers: Mapping[str, Writer] | None = None):
+    """A ``foreachBatch`` function that writes every projection of a micro-batch with :func:`write_sinks`."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for name, project in sinks.items():
-                if name in writers:
-                    writers[name](project(batch), batch_id)
-                else:
-                    project(batch).write.mode("overwrite").parquet(batch_folder(out_dir, name, batch_id))
+            write_sinks(batch, batch_id, out_dir, sinks, writers)
         finally:
             batch.unpersist()
 

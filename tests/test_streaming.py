@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from frames import assert_same_rows
 from surgescope.operators.binding import bind_events
+from surgescope.operators.detector import score, state_after
 from surgescope.operators.windows import window_counts
 from surgescope.plans import count_feed, events, messages, traffic
 from surgescope.session import run_dir
 from surgescope.sources.readers import read_table
-from surgescope.sources.schemas import TRAFFIC
+from surgescope.sources.schemas import TRAFFIC, TRAFFIC_COUNTS
 from surgescope.sources.storage import join
-from surgescope.streaming import jobs
+from surgescope.streaming import detector, jobs
 from surgescope.streaming.replay import drop_marker, run_available, stage_replay
 from surgescope.streaming.sinks import fanout, read_sink
 
@@ -98,6 +99,48 @@ def test_times_before_1970_are_counted(spark):
     assert sorted(jobs.sink_rows(spark, run, "counts").collect()) == sorted(window_counts(bind_events(early)).collect())
 
 
+def test_times_no_timestamp_can_hold(spark):
+    """Nanoseconds taken for milliseconds: counted like other times at first, late after that, and never in the way."""
+    run = jobs.StreamRun(run_dir(spark, "test-nanoseconds"))
+    staged = join(run.root, "input")
+    wild = [BASE * 1_000_000 + 5, BASE * 1_000_000 + 7, -BASE * 1_000_000]
+    pieces = [[("s", "k", t, 0) for t in times] for times in ([*wild, BASE], [BASE + 5000], [BASE + 7000, *wild])]
+    for i, rows in enumerate(pieces):
+        spark.createDataFrame(rows, TRAFFIC).coalesce(1).write.parquet(join(staged, f"piece-{i:05d}"))
+    bound = bind_events(jobs.staged_stream(spark, staged, "traffic", 1))
+    jobs.replay(spark, jobs.detection_query(spark, bound, run), run)
+    used = spark.createDataFrame([*pieces[0], *pieces[1], pieces[2][0]], TRAFFIC)
+    assert sorted(jobs.sink_rows(spark, run, "counts").collect()) == sorted(window_counts(bind_events(used)).collect())
+
+
+def test_count_feed_before_1970(spark, tmp_path):
+    """Made-up reports of a clock that starts before 1970."""
+    minutes = [-180_000, -60_000, 0, 60_000]
+    rows = [("c", "k", t, 5 + i, t // 1000) for i, t in enumerate(minutes)]
+    spark.createDataFrame(rows, TRAFFIC_COUNTS).write.parquet(f"{tmp_path}/traffic_counts.parquet")
+    streamed = jobs.stream_count_feed_detection(spark, str(tmp_path))
+    assert_same_rows(streamed.toPandas(), count_feed.count_feed_detection(spark, str(tmp_path)).toPandas())
+    assert streamed.count() == 4
+
+
+def test_state_is_read_from_the_micro_batches_before(spark, monkeypatch):
+    """Scoring in micro-batches equals one scan, also when some are replayed and some keys pause."""
+    monkeypatch.setattr(detector, "WHOLE_STATE_EVERY", 3)
+    root = run_dir(spark, "test-state")
+    write = detector.detector_sinks(join(root, "sinks"), join(root, "state"))
+    schema = "key string, window_start_ms long, window_count long"
+    rows = [(k, t * 1000, 10 + (t * 7 + ord(k)) % 23) for t in range(64) for k in "abc" if k != "b" or t // 8 in (0, 6)]
+    for batch_id in range(8):
+        part = spark.createDataFrame([r for r in rows if r[1] // 8000 == batch_id], schema)
+        for _ in range(2 if batch_id in (3, 4) else 1):
+            write(part, batch_id)
+    write(spark.createDataFrame([], schema), 8)
+    streamed = read_sink(spark, join(root, "sinks"), "scored").drop("batch_id")
+    whole = score(spark.createDataFrame(rows, schema))
+    assert sorted(streamed.collect()) == sorted(whole.collect())
+    assert sorted(detector.saved_state(spark, join(root, "state"), 9).collect()) == sorted(state_after(whole).collect())
+
+
 def test_caller_sinks_hold_what_the_tables_would(spark, data_root):
     d = f"{data_root}/sf0.001"
     kept = jobs.stream_caller_sinks(spark, d)
