@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from surgescope.llm.common import stored
 
-#: Words are runs of letters, digits and any character beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What separates words, which are runs of lower-case letters, digits and any character beyond ASCII.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The same words in text whose A-Z are not lower-cased yet.
 RAW_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Words in the groups that fingerprints are taken from.
@@ -27,8 +27,8 @@ GROUP = 7
 
 def plain_words(text: Column) -> Column:
     """The words of ``text`` with A-Z in lower case; none if it is null."""
-    found = F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(PLAIN_WORD), F.lit(0))
-    return F.coalesce(found, F.array().cast("array<string>"))
+    found = F.split(F.translate(text, ascii_uppercase, ascii_lowercase), BETWEEN_WORDS)
+    return F.coalesce(F.array_remove(found, ""), F.array().cast("array<string>"))
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -1,10 +1,11 @@
 """Find licence notices in documents with a positional index of rare words.
 
 Each notice is looked up by its rarest words, those with the highest inverse
-document frequency in the corpus. Where a document holds them, every occurrence
-votes for the place the notice would start at; votes that agree mean the words
-stand in the notice's order and distance. A match counts only if the notice's
-key phrase is in the document as well.
+document frequency in the corpus. An index leads from such a word to the notices
+it stands in and its place there. Every occurrence in a document so votes for the
+places those notices would start at; votes that agree mean the words stand in the
+notice's order and distance. Only then is the notice's key phrase looked for,
+without which a match does not count.
 """
 
 from __future__ import annotations
@@ -127,59 +128,77 @@ def scan_licenses(
     """
     index = rare_words(docs, notices, rare)
     firsts = {p.split()[0] for p in phrases.values()}
-    wanted = sorted(firsts | {w for words in index for w, _, _ in words})
-
-    def votes(hits: Column, words: list[tuple[str, int, float]]) -> Column:
-        """The highest share of weight that agrees on one start."""
-        total = sum(weight for _, _, weight in words)
-        cast = [F.transform(F.filter(hits, _is(word)), _vote(place, weight / total)) for word, place, weight in words]
-        start = F.struct(F.lit(None).cast("int").alias("at"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
-
-        def add(done: Column, vote: Column) -> Column:
-            sum_ = vote["weight"] + F.when(vote["at"] == done["at"], done["sum"]).otherwise(0.0)
-            return F.struct(vote["at"].alias("at"), sum_.alias("sum"), F.greatest(done["best"], sum_).alias("best"))
-
-        return F.aggregate(F.array_sort(F.concat(*cast)), start, add, lambda done: done["best"])
+    postings = _postings(index)
+    wanted = sorted(firsts | set(postings))
+    keys = F.array(*[F.lit(f" {n.key} ") for n in notices])
+    names = F.array(*[F.lit(n.label) for n in notices])
 
     def scan(words: Column) -> Column:
-        hits = F.filter(F.transform(words, lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda h: h["word"].isin(wanted))
-        return once(hits, lambda h: judge(words, h))
+        placed = F.transform(words, lambda w, i: F.when(w.isin(wanted), F.struct(i.alias("at"), w.alias("word"))))
+        return once(F.array_compact(placed), lambda hits: judge(words, hits))
 
     def judge(words: Column, hits: Column) -> Column:
-        text = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
         places = {label: F.transform(F.filter(hits, _starts(words, phrase.split())), lambda h: h["at"]) for label, phrase in phrases.items()}
         named = F.array(*[F.when(F.size(at) > 0, F.lit(label)) for label, at in places.items()])
-        shares = F.array(
-            *[
-                F.when((F.size(hits) > 0) & F.contains(text, F.lit(f" {n.key} ")), votes(hits, w)).otherwise(0.0) if w else F.lit(0.0)
-                for n, w in zip(notices, index, strict=True)
-            ]
+
+        def has_key(match: Column) -> Column:
+            return F.contains(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), F.get(keys, match["notice"]))
+
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.array_sort(F.concat(*places.values())).alias("places"),
+            F.array_compact(named).alias("named"),
+            F.filter(_matches(hits, postings, agreement), has_key).alias("matches"),
         )
-        return F.struct(F.array_sort(F.concat(*places.values())).alias("places"), F.array_compact(named).alias("named"), shares.alias("shares"))
-
-    labels = F.array(*[F.lit(n.label) for n in notices])
-    rows = docs.select(
-        F.col(id_column).alias("id"),
-        once(plain_words(F.col("text")), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), scan(w).alias("found"))).alias("x"),
-    ).select("id", "x.n_words", "x.found.*")
-    matched = F.filter(F.transform("shares", lambda s, i: F.when(s >= agreement, F.get(labels, i))), lambda label: label.isNotNull())
-    best = F.array_max("shares")
+
+    rows = docs.select(F.col(id_column).alias("id"), once(plain_words(F.col("text")), scan).alias("x")).select("id", "x.*")
+    matched = F.transform("matches", lambda m: F.get(names, m["notice"]))
     return rows.select(
         F.col("id").alias(id_column),
         "n_words",
         "places",
         F.array_sort("named").alias("phrase_labels"),
         F.array_sort(F.array_distinct(F.concat("named", matched))).alias("labels"),
-        F.when(F.size("places") > 0, 1.0).when(best >= agreement, F.least(best, F.lit(1.0))).otherwise(0.0).alias("score"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.least(F.coalesce(F.array_max("matches.share"), F.lit(0.0)), F.lit(1.0))).alias("score"),
     )
 
 
-def _is(word: str):
-    return lambda hit: hit["word"] == word
+def _postings(index: list[list[tuple[str, int, float]]]) -> dict[str, list[tuple[int, int, float]]]:
+    """For each rare word the notices it stands in, with its place and its share of the notice's weight."""
+    postings: dict[str, list[tuple[int, int, float]]] = {}
+    for notice, words in enumerate(index):
+        total = sum(weight for _, _, weight in words)
+        for word, place, weight in words:
+            postings.setdefault(word, []).append((notice, place, weight / total))
+    return postings
 
 
-def _vote(place: int, weight: float):
-    return lambda hit: F.struct((hit["at"] - place).alias("at"), F.lit(weight).alias("weight"))
+def _matches(hits: Column, postings: dict[str, list[tuple[int, int, float]]], agreement: float) -> Column:
+    """Notices (notice, share) of whose weight at least ``agreement`` stands in place around one start.
+
+    Every hit votes for the starts that its postings imply. Sorted votes bring
+    those for one start of one notice together, where their shares add up.
+    """
+    if not postings:
+        return F.array().cast("array<struct<notice: int, share: double>>")
+    lists = [F.array(*[F.struct(F.lit(n).alias("notice"), F.lit(p).alias("place"), F.lit(s).alias("share")) for n, p, s in found]) for found in postings.values()]
+    index = F.map_from_arrays(F.array(*map(F.lit, postings)), F.array(*lists))
+
+    def vote(hit: Column) -> Column:
+        return F.transform(index[hit["word"]], lambda p: F.struct(p["notice"], (hit["at"] - p["place"]).alias("at"), p["share"]))
+
+    votes = F.array_sort(F.flatten(F.transform(F.filter(hits, lambda h: h["word"].isin(list(postings))), vote)))
+    none = F.lit(None).cast("int")
+    start = F.struct(none.alias("notice"), none.alias("at"), F.lit(0.0).alias("sum"), F.array().cast("array<struct<notice: int, share: double>>").alias("found"))
+
+    def add(done: Column, v: Column) -> Column:
+        same = (v["notice"] == done["notice"]) & (v["at"] == done["at"])
+        total = v["share"] + F.when(same, done["sum"]).otherwise(0.0)
+        match = F.struct(v["notice"], total.alias("share"))
+        found = F.when(total >= agreement, F.array_append(done["found"], match)).otherwise(done["found"])
+        return F.struct(v["notice"], v["at"], total.alias("sum"), found.alias("found"))
+
+    return F.aggregate(votes, start, add, lambda done: done["found"])
 
 
 def _starts(words: Column, phrase: list[str]):
