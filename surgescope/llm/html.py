@@ -10,10 +10,11 @@ total cost, so a doubtful section goes with its surroundings.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -51,8 +52,13 @@ ARTICLE_NAMES = frozenset("article body content entry main post story text".spli
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+#: Class names that tell of a state or a topic, such as has-sidebar, comments-open or tag-social, not of what the element is.
+STATE = re.compile(r"(?:has|with|no|is|show|hide|tag|category)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled|on|off)", re.IGNORECASE)
+
 #: Cost of a label that the markup speaks against, and of separating sections that touch or share a parent.
 MARKED, TOUCH, PARENT = 20.0, 1.0, 0.5
+#: What forms and names count for on a page that would otherwise have no article: less than a long text does.
+WEAK = 1.5
 
 
 @dataclass
@@ -73,20 +79,22 @@ class Section:
         return self.boilerplate + 3 * links, self.article + (1 - links) * min(chars / 100, 3.0)
 
 
-def _hints(tag: str, more: str, inside: bool, begun: bool) -> tuple[float, float, float]:
+def _hints(tag: str, more: str, inside: bool, begun: bool, named: float) -> tuple[float, float, float]:
     """Evidence for article and for boilerplate in an element's name, class, id and role.
 
     The last number is the evidence for boilerplate that also holds for an
     article or main element inside. A form or a name such as has-sidebar may
-    wrap the page's article, so it does not.
+    wrap the page's article, so it does not. Forms and names count for ``named``.
     """
     article = MARKED / 4 if tag in ARTICLE else 0.0
     boilerplate = MARKED if tag in BOILERPLATE and not (inside and tag == "header") else 0.0
-    firm = 0.0 if tag in ("form", "fieldset") else boilerplate
+    firm = boilerplate
+    if tag in ("form", "fieldset"):
+        boilerplate, firm = named, 0.0
     if more:
-        words = {w.lower() for names in NAMES.findall(more) for w in NAME.findall(names)}
+        words = {w.lower() for names in NAMES.findall(more) for w in NAME.findall(STATE.sub(" ", names.strip("\"'")))}
         if words & BOILERPLATE_NAMES and tag not in WHOLE:
-            boilerplate = MARKED
+            boilerplate = max(boilerplate, named)
             if begun and words & ELSEWHERE:
                 firm = MARKED
         elif words & ARTICLE_NAMES:
@@ -94,10 +102,22 @@ def _hints(tag: str, more: str, inside: bool, begun: bool) -> tuple[float, float
     return article, boilerplate, firm
 
 
-def sections(html: str) -> list[Section]:
+class Open(NamedTuple):
+    """An element that is not closed yet, with the evidence it and those around it give."""
+
+    tag: str
+    article: float
+    boilerplate: float
+    firm: float  # evidence for boilerplate that also holds in articles inside
+    section: int
+    parent: int
+
+
+def sections(html: str, named: float = MARKED) -> list[Section]:
     """The text of a page, block by block, grouped by the element it stands in."""
     found: list[Section] = []
-    stack = [("", 0, 0.0, 0.0, 0.0)]  # tag, number, evidence for article, for boilerplate, for boilerplate in articles inside
+    stack = [Open("", 0.0, 0.0, 0.0, 0, -1)]
+    opened: Counter[str] = Counter()
     begun = False
     text, linked, number, at, links = [], 0, 0, 0, 0
 
@@ -105,10 +125,9 @@ def sections(html: str) -> list[Section]:
         nonlocal linked
         block = " ".join("".join(text).split())
         if block:
-            near = [x for x in stack if x[0] in SECTIONS or x[0] == ""]
-            _, element, article, boilerplate = stack[-1][0], near[-1][1], stack[-1][2], stack[-1][3]
-            if not found or found[-1].element != element or found[-1].boilerplate != boilerplate:
-                found.append(Section(element, near[-2][1] if len(near) > 1 else -1, article, boilerplate))
+            top = stack[-1]
+            if not found or found[-1].element != top.section or found[-1].boilerplate != top.boilerplate:
+                found.append(Section(top.section, top.parent, top.article, top.boilerplate))
             found[-1].blocks.append(block)
             found[-1].linked += min(linked, len(block))
         text.clear()
@@ -135,19 +154,25 @@ def sections(html: str) -> list[Section]:
             continue
         flush()
         if m["end"]:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             begun = begun or tag == "main"
-            if place:
-                del stack[place:]
+            # Everything inside the element ends with it; an end without a start ends nothing.
+            while opened[tag]:
+                closed = stack.pop().tag
+                opened[closed] -= 1
+                if closed == tag:
+                    break
         elif tag not in VOID:
             links = 0
-            if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option") and stack[-1][0] == tag or stack[-1][0] == "p":
-                stack.pop()
+            if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option") and stack[-1].tag == tag or stack[-1].tag == "p":
+                opened[stack.pop().tag] -= 1
             number += 1
-            article, boilerplate, firm = _hints(tag, m["more"], stack[-1][2] > 0, begun)
+            top = stack[-1]
+            article, boilerplate, firm = _hints(tag, m["more"], top.article > 0, begun, named)
             begun = begun or tag == "article"
-            inherited = stack[-1][4 if tag in ARTICLE else 3]
-            stack.append((tag, number, max(article, stack[-1][2]), max(boilerplate, inherited), max(firm, stack[-1][4])))
+            inherited = top.firm if tag in ARTICLE else top.boilerplate
+            place = (number, top.section) if tag in SECTIONS else (top.section, top.parent)
+            stack.append(Open(tag, max(article, top.article), max(boilerplate, inherited), max(firm, top.firm), *place))
+            opened[tag] += 1
     add(html[at:])
     flush()
     return found
@@ -211,15 +236,22 @@ def minimum_cut(costs: list[tuple[float, float]], edges: list[tuple[int, int, fl
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page: its blocks in order, one on each line."""
-    parts = sections(html or "")
-    edges = [(i, i + 1, TOUCH) for i in range(len(parts) - 1) if parts[i].boilerplate == parts[i + 1].boilerplate]
-    last: dict[int, int] = {}
-    for i, part in enumerate(parts):
-        if part.parent in last:
-            edges.append((last[part.parent], i, PARENT))
-        last[part.parent] = i
-    kept = minimum_cut([p.costs() for p in parts], edges)
+    """The article of a page: its blocks in order, one on each line.
+
+    If forms and names speak against every section, they describe the page's
+    layout. They then count for less than a long text, and the page is judged again.
+    """
+    for named in (MARKED, WEAK):
+        parts = sections(html or "", named)
+        edges = [(i, i + 1, TOUCH) for i in range(len(parts) - 1) if parts[i].boilerplate == parts[i + 1].boilerplate]
+        last: dict[int, int] = {}
+        for i, part in enumerate(parts):
+            if part.parent in last:
+                edges.append((last[part.parent], i, PARENT))
+            last[part.parent] = i
+        kept = minimum_cut([p.costs() for p in parts], edges)
+        if any(kept):
+            break
     return "\n".join(block for part, keep in zip(parts, kept, strict=True) if keep for block in part.blocks)
 
 

@@ -60,27 +60,34 @@ def codewords(count: int, seed: int = 1) -> np.ndarray:
     """A codeword for each of ``count`` languages, as far apart as the number of bits allows.
 
     Up to five languages use every way to split them in two. More take the
-    best of a few random codes, since all splits would be too many.
+    best of a few random codes, since all splits would be too many. A bit that
+    all languages share tells nothing, so one of them gets the other value.
     """
     if count <= 5:
         splits = [(1, *rest) for rest in product((1, -1), repeat=max(count - 1, 0)) if -1 in rest]
         return np.array(splits, np.int8).reshape(-1, count).T
     random, bits = np.random.default_rng(seed), ceil(10 * log2(count))
     tries = [random.choice(np.array([1, -1], np.int8), (count, bits)) for _ in range(50)]
+    for code in tries:
+        same = np.flatnonzero(np.abs(code.sum(axis=0, dtype=int)) == count)
+        code[random.integers(count, size=len(same)), same] *= -1
     return max(tries, key=lambda c: ((bits - c.astype(int) @ c.T.astype(int)) / 2 + bits * np.eye(count)).min())
 
 
-def train_languages(labelled: DataFrame, per_language: int = 10_000) -> LanguageModel:
+def train_languages(labelled: DataFrame, per_language: int = 10_000, most_languages: int = 250) -> LanguageModel:
     """Fit the classifiers on columns text and lang of ``labelled``.
 
     About ``per_language`` distinct texts of each language are used, chosen by a
     hash of the text, or all if there are fewer; copies count once. Only trigram counts, one row of fixed
-    size for each language, reach the driver.
+    size for each language, reach the driver. Of more than ``most_languages``
+    values of lang, those with most texts are learned, so that a column full
+    of stray values can't fill its memory.
     """
     ship_package(labelled.sparkSession)
     known = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("name"))
     # Written first, so that Spark knows it is small and need not move the texts to join it.
-    share = stored(known.groupBy("lang").agg((F.lit(per_language) / F.count_distinct("name")).alias("share")), "language-shares")
+    texts = known.groupBy("lang").agg(F.count_distinct("name").alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages)
+    share = stored(texts.select("lang", (F.lit(per_language) / F.col("n")).alias("share")), "language-shares")
     draw = F.pmod("name", F.lit(1_000_000)) / 1_000_000
     drawn = known.join(share, "lang").where(draw < F.col("share")).dropDuplicates(["lang", "name"])
     sample = drawn.select("text", "lang").repartition(16)
@@ -112,7 +119,8 @@ def train_languages(labelled: DataFrame, per_language: int = 10_000) -> Language
 
 def decode(model: LanguageModel, bits: np.ndarray) -> np.ndarray:
     """For each row of ``bits`` (log-odds), the share of every language, from the weighted loss of its codeword."""
-    loss = np.logaddexp(0, -bits[:, None, :] * model.codes[None]) @ model.trust
+    has, lacks = (model.trust * (model.codes > 0)).T, (model.trust * (model.codes < 0)).T
+    loss = np.logaddexp(0, -bits) @ has + np.logaddexp(0, bits) @ lacks
     share = np.exp(loss.min(axis=1, keepdims=True) - loss)
     return share / share.sum(axis=1, keepdims=True)
 
@@ -145,7 +153,8 @@ def language_column(text: Column, model: LanguageModel, ambiguous_lead: float =
 
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for frame in text_batches(iter([batch.to_frame("text")]), "text", SLICE_CHARS):
+            # Every trigram brings a weight for each bit, so more bits mean shorter slices.
+            for frame in text_batches(iter([batch.to_frame("text")]), "text", SLICE_CHARS * 16 // max(model.codes.shape[1], 16)):
                 texts = list(frame["text"])
                 if model.languages:
                     names, score, lead = identify(texts, model)

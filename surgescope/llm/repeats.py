@@ -155,8 +155,12 @@ def _chunks(docs: DataFrame, id_column: str, text_column: str, chunk_bytes: int)
     packed = docs.select(F.struct("*").alias("row")).mapInArrow(pack, "chunk long, rows binary")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = run_dir(spark, "chunks")
-    packed.write.bucketBy(parts, "chunk").option("path", path).option("compression", "none").saveAsTable(name)
-    return spark.table(name)
+    # Dealt out as the buckets are, each bucket becomes one file.
+    packed.repartition(parts, "chunk").write.bucketBy(parts, "chunk").option("path", path).option("compression", "none").saveAsTable(name)
+    chunks = spark.table(name)
+    # Only the name goes from the catalog; the files stay where ``chunks`` reads them.
+    spark.sql(f"DROP TABLE {name}")
+    return chunks
 
 
 def remove_repeats(

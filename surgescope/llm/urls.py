@@ -33,6 +33,8 @@ RULES = (
     HostRule("block", "example.com", "/de/"),
     HostRule("allow", "org", "/fr/"),
 )
+#: Tasks that addresses with equal tokens are dealt out to.
+SALTS = 16
 #: Marks the items that stand for a verdict among an address's tokens.
 VERDICT = "verdict="
 
@@ -63,6 +65,29 @@ def _marked(mark: str):
     return lambda word: F.concat(F.lit(mark), word)
 
 
+def always_together(labelled: DataFrame, least_support: float = 0.01) -> dict[str, str]:
+    """Tokens that stand in exactly the same addresses as another one, each with the first of them.
+
+    As single items, 25 such tokens would make 33 million frequent sets that
+    all say the same. Rows are compared by two hashes of what they hold. Only
+    tokens frequent enough to be mined reach the driver, at most the number of
+    tokens in an address divided by ``least_support``.
+    """
+    kinds = labelled.groupBy("tokens", "verdict").agg(F.count(F.lit(1)).alias("n"))
+    held = kinds.select(F.explode("tokens").alias("token"), "n", *[F.xxhash64(F.lit(i), "tokens", "verdict").alias(f"h{i}") for i in (0, 1)])
+    seen = held.groupBy("token").agg(F.sum("n").alias("n"), F.bit_xor("h0").alias("h0"), F.bit_xor("h1").alias("h1"))
+    groups = seen.where(F.col("n") >= least_support * labelled.count()).groupBy("n", "h0", "h1").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    return {token: row["tokens"][0] for row in groups.where(F.size("tokens") > 1).collect() for token in row["tokens"][1:]}
+
+
+def merged(items: Column, first_of: dict[str, str]) -> Column:
+    """``items`` with each token replaced by the first of those it always occurs with."""
+    if not first_of:
+        return items
+    index = F.map_from_arrays(F.array(*map(F.lit, first_of)), F.array(*map(F.lit, first_of.values())))
+    return F.array_sort(F.array_distinct(F.transform(items, lambda t: F.coalesce(index[t], t))))
+
+
 def mine_rules(labelled: DataFrame, least_support: float = 0.01, least_confidence: float = 0.9) -> DataFrame:
     """Rules (first, tokens, verdict, confidence, support) from columns tokens and verdict.
 
@@ -101,7 +126,7 @@ def judge_urls(
     support, and ``default`` if none fits. Returns one row for each row of
     ``pages``: the id, ``host``, ``path``, ``rule`` (the fixed rule, or null),
     ``verdict`` and ``mined`` (the tokens of the mined rule that decided, or
-    null). Null addresses have empty host and path. Other columns are ignored.
+    null; a token stands for all that always occurred with it). Null addresses have empty host and path. Other columns are ignored.
     """
     host, path = split_url(F.col("url"))
     split = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"))
@@ -112,17 +137,22 @@ def judge_urls(
     # The host words of the fixed rules only tell which rule gave the label, so they are no evidence.
     known = F.array(*[F.lit(f"h:{word}") for word in sorted({w for r in rules for w in r.host.split(".")})])
     labelled = judged.where("fixed is not null").select(F.array_except("tokens", known).alias("tokens"), "fixed.verdict")
-    mined = stored(mine_rules(labelled, least_support, least_confidence), "url-rules")
+    first_of = always_together(labelled, least_support)
+    mined = stored(mine_rules(labelled.withColumn("tokens", merged(F.col("tokens"), first_of)), least_support, least_confidence), "url-rules")
     kinds = judged.where("fixed is null").select("tokens").distinct()
     best = (
-        kinds.select("tokens", F.explode("tokens").alias("first"))
+        kinds.select("tokens", merged(F.col("tokens"), first_of).alias("items"))
+        .select("tokens", "items", F.explode("items").alias("first"))
         .join(mined, "first")
-        .where(F.size(F.array_except("needs", "tokens")) == 0)
+        .where(F.size(F.array_except("needs", "items")) == 0)
         .groupBy("tokens")
         .agg(F.max(F.struct("confidence", "support", "needs", "verdict")).alias("best"))
     )
     open_ = F.col("fixed").isNull()
-    return judged.join(best, "tokens", "left").select(
+    # Addresses made from one template have equal tokens; the salt spreads them over several tasks.
+    best = best.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = judged.withColumn("salt", F.pmod(F.xxhash64("id", "path"), F.lit(SALTS)).cast("int"))
+    return salted.join(best, ["tokens", "salt"], "left").select(
         F.col("id").alias(id_column),
         "host",
         "path",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import sha256
 from typing import BinaryIO, NamedTuple
 from uuid import uuid4
@@ -196,25 +196,49 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the archive under ``folder``.
 
     The columns are page_id, url, payload_bytes, payload_digest, record_type,
-    refers_to and html (null for revisits). Tasks open the bundles named in
-    the index and unpack one frame at a time.
+    refers_to and html (null for revisits). The frames named in the index are
+    dealt out to all tasks, which go to each in its bundle and unpack one at a time.
     """
     ship_package(spark)
-    listed = spark.read.parquet(join(folder, "index")).select("bundle").distinct()
+    listed = spark.read.parquet(join(folder, "index")).select("bundle", "frame").distinct()
+    # With a count and a key of its own, Spark does not put the short list into one task.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = listed.repartition(parts, F.xxhash64("bundle", "frame")).sortWithinPartitions("bundle", "frame")
 
     def unpack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = _store(join(folder, "bundles"))
-        for name in (name for frame in frames for name in frame["bundle"]):
-            with store.open_input_file(f"{base}/{name}") as bundle:
-                for at, size in frame_places(bundle):
-                    bundle.seek(at)
-                    yield _frame(list(decode_records(zstandard.decompress(bundle.read(size)))))
+        for listed in frames:
+            for name, wanted in listed.groupby("bundle")["frame"]:
+                with store.open_input_file(f"{base}/{name}") as bundle:
+                    places = list(frame_places(bundle))
+                    for at, size in (places[i] for i in wanted):
+                        bundle.seek(at)
+                        yield _frame(list(decode_records(zstandard.decompress(bundle.read(size)))))
 
-    schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string"
-    return listed.mapInPandas(unpack, schema)
+    return dealt.mapInPandas(unpack, RECORD_SCHEMA)
+
+
+#: The columns of records read back.
+RECORD_SCHEMA = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string"
 
 
 def _frame(records: list[Record]) -> pd.DataFrame:
     frame = pd.DataFrame(records, columns=Record._fields)
     frame["html"] = [None if p is None else p.decode("utf-8", "surrogatepass") for p in frame.pop("payload")]
     return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+
+
+def fetch_records(spark: SparkSession, folder: str, ids: Sequence[int]) -> DataFrame:
+    """The records of the pages ``ids``, found through the index; only the frames that hold them are unpacked."""
+    ship_package(spark)
+    index = spark.read.parquet(join(folder, "index"))
+    places = index.where(F.col(index.columns[0]).isin(list(ids))).select("bundle", "frame", "offset")
+
+    def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, base = _store(join(folder, "bundles"))
+        for frame in frames:
+            for name, number, offset in frame.itertuples(index=False):
+                with store.open_input_file(f"{base}/{name}") as bundle:
+                    yield _frame([read_record(bundle, number, offset)])
+
+    return places.mapInPandas(fetch, RECORD_SCHEMA)
