@@ -1,14 +1,17 @@
 """Near-duplicate documents by SimHash: fingerprints, vantage-point shards and linked groups.
 
 Codes within k bits of each other differ by at most floor(k / m) bits in at
-least one of m blocks of bits. Each block is searched on its own. A block's
-codes are dealt out by their Hamming distances to a list of vantage points,
-level by level like the branches of a vantage-point tree. By the triangle
-inequality, codes within radius r of each other have distances to any vantage
-point that differ by r at most, so only rings that a code's ball touches need
-searching: a code near a ring's boundary is placed in the neighbouring ring as
-well, and all pairs within reach meet in some shard. Pairs are then checked on
-the full fingerprints.
+least one of m blocks of bits. Each block is searched on its own. Where that
+leaves no difference, codes with an equal block form a shard. Otherwise a
+block's codes are dealt out by their Hamming distances to a list of vantage
+points, level by level like the branches of a vantage-point tree.
+
+By the triangle inequality, codes within radius r of each other have distances
+to any vantage point that differ by r at most. So only rings that a code's ball
+touches need searching: a code near a ring's boundary is placed in the
+neighbouring ring as well, and all pairs within reach meet in some shard. Inside
+a shard, codes are ordered by their distance to a vantage point, and each is
+compared only with those that the same bound lets through.
 """
 
 from __future__ import annotations
@@ -78,13 +81,12 @@ def place(codes: DataFrame, distance: int, blocks: int) -> DataFrame:
     rows = codes.select("code", F.explode(F.array(*parts)).alias("part")).select(
         "code", "part.bits", F.col("part.block").cast("long").alias("shard")
     )
+    if radius == 0:
+        return rows.select(F.xxhash64("shard", "bits").alias("shard"), "code")
     size = max(b - a for a, b in zip(edges, edges[1:], strict=False))
     for point in VANTAGE_POINTS:
         far = F.bit_count(F.col("bits").bitwiseXOR(F.lit(_signed(point & ((1 << size) - 1)))))
-        if radius == 0:
-            ring = far
-        else:
-            ring = F.explode(F.sequence(F.floor((F.greatest(far - radius, F.lit(0))) / width), F.floor((far + radius) / width)))
+        ring = F.explode(F.sequence(F.floor(F.greatest(far - radius, F.lit(0)) / width), F.floor((far + radius) / width)))
         rows = rows.select("code", "bits", "shard", ring.alias("ring")).select(
             "code", "bits", (F.col("shard") * (BITS + 2) + F.col("ring")).alias("shard")
         )
@@ -127,7 +129,8 @@ def near_links(codes: DataFrame, distance: int = 3, blocks: int = 4, shard_rows:
         if kept is not None:
             yield _links(kept, distance)
 
-    dealt = placed.repartition("shard", "slots").sortWithinPartitions("shard", "slots", "code")
+    far = F.bit_count(F.col("code").bitwiseXOR(F.lit(VANTAGE_POINTS[1]))).alias("far")
+    dealt = placed.select("*", far).repartition("shard", "slots").sortWithinPartitions("shard", "slots", "far", "code")
     return dealt.mapInPandas(compare, "a long, b long").distinct()
 
 
@@ -136,12 +139,15 @@ def _links(frame: pd.DataFrame, distance: int) -> pd.DataFrame:
     codes = frame["code"].to_numpy(np.int64).view(np.uint64)
     shard = frame["shard"].to_numpy(np.int64)
     slots = frame["slots"].to_numpy(np.int64)
+    far = frame["far"].to_numpy(np.int64)
     group = np.arange(len(codes))
     left, links, step = np.arange(len(codes)), [], 0
     while True:
         step += 1
         left = left[left + step < len(codes)]
         left = left[(shard[left] == shard[left + step]) & (slots[left] == slots[left + step])]
+        # In order of distance to the vantage point, what is out of reach stays out of reach.
+        left = left[far[left + step] - far[left] <= distance]
         if not len(left):
             break
         near = left[np.bitwise_count(codes[left] ^ codes[left + step]) <= distance]
