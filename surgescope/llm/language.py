@@ -119,8 +119,8 @@ def train_languages(labelled: DataFrame, per_language: int = 10_000, most_langua
 
 def decode(model: LanguageModel, bits: np.ndarray) -> np.ndarray:
     """For each row of ``bits`` (log-odds), the share of every language, from the weighted loss of its codeword."""
-    has, lacks = (model.trust * (model.codes > 0)).T, (model.trust * (model.codes < 0)).T
-    loss = np.logaddexp(0, -bits) @ has + np.logaddexp(0, bits) @ lacks
+    # One language at a time, so that memory doesn't grow with their number.
+    loss = np.stack([(np.logaddexp(0, -bits * code) * model.trust).sum(axis=1) for code in model.codes], axis=1)
     share = np.exp(loss.min(axis=1, keepdims=True) - loss)
     return share / share.sum(axis=1, keepdims=True)
 
