@@ -95,7 +95,8 @@ def _ordered_scan(cfg: DetectorConfig, columns: list[str], only: str | None):
                         episode = start if alert else episode
                         episodes.append(episode if anomaly else None)
                 i = j
-            if out_keys:
+            # Spark can't take an empty frame that has text columns.
+            if any(cols[only]) if only else out_keys:
                 yield _scored_frame(out_keys, out_starts, out_counts, cols, columns, only)
 
     return scan

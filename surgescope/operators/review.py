@@ -77,6 +77,45 @@ def backtest(scored: DataFrame, thresholds: Sequence[int], config: DetectorConfi
     return totals.select(F.inline(F.array(*rows)))
 
 
+def calibrate(scored: DataFrame, budget: int = 3, lowest: int = 30, config: DetectorConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For each key, the lowest whole threshold from which on no threshold raises more than ``budget`` alerts.
+
+    ``scored`` holds ``(key, n, window_count, expected)``; keys without a tested
+    window are left out. A window is abnormal up to some threshold, its level.
+    It starts an alert at thresholds above the level of the window before it,
+    up to its own. Adding up these steps from the highest level down gives the
+    alerts at every threshold in one pass, without trying any.
+    """
+    tested = F.col("n") >= config.warmup_limit
+    # Counts are at least 1, so what is expected is too.
+    level = F.when(tested & (F.col("window_count") != F.col("expected")), F.expr("(abs(window_count - expected) * 100 - 1) div expected"))
+    levels = scored.select("key", "n", tested.alias("is_tested"), F.coalesce(level, F.lit(-1)).alias("level"))
+    before = F.coalesce(F.lag("level").over(Window.partitionBy("key").orderBy("n")), F.lit(-1))
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    steps = F.array(
+        F.struct(F.lit(-1).cast("long").alias("level"), none.alias("step"), one.alias("tested")),
+        F.struct(F.col("level").cast("long").alias("level"), one.alias("step"), none.alias("tested")),
+        F.struct(F.least("level", "before").cast("long").alias("level"), (-one).alias("step"), none.alias("tested")),
+    )
+    stepped = levels.withColumn("before", before).where("is_tested").select("key", F.inline(steps)).where((F.col("level") >= lowest) | (F.col("tested") > 0))
+    summed = stepped.groupBy("key", "level").agg(F.sum("step").alias("step"), F.sum("tested").alias("tested"))
+    above = F.sum("step").over(Window.partitionBy("key").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, 0))
+    # The highest threshold that breaks the budget, with the alerts just above it.
+    broken = F.max(F.when(F.col("alerts") > budget, F.struct("level", (F.col("alerts") - F.col("step")).alias("alerts"))))
+    return (
+        summed.withColumn("alerts", above)
+        .groupBy("key")
+        .agg(F.sum("tested").alias("tested_windows"), F.sum("step").alias("default_alerts"), broken.alias("broken"))
+        .select(
+            "key",
+            "tested_windows",
+            "default_alerts",
+            F.coalesce(F.col("broken.level") + 1, F.lit(lowest)).alias("threshold_pct"),
+            F.coalesce("broken.alerts", "default_alerts").alias("alerts"),
+        )
+    )
+
+
 def restatement(counts: DataFrame) -> DataFrame:
     """Outputs that change when late events are counted too.
 
@@ -91,7 +130,14 @@ def restatement(counts: DataFrame) -> DataFrame:
         rows = counts.where(F.col(name) > 0).select("key", "window_start_ms", F.col(name).alias("window_count"))
         return score(rows, columns=columns).select("key", "window_start_ms", F.struct(*columns[2:]).alias(name))
 
-    both = side("restated").join(side("published"), ["key", "window_start_ms"], "left")
+    return output_changes(side("restated").join(side("published"), ["key", "window_start_ms"], "left"))
+
+
+def output_changes(both: DataFrame) -> DataFrame:
+    """The outputs in which the structs ``published`` and ``restated`` of a window differ; either may be null.
+
+    Both hold ``window_count``, ``prediction`` and ``is_alert``.
+    """
 
     def output(series: str, value) -> Column:
         sides = [value(name).alias(f"{name}_value") for name in ("published", "restated")]

@@ -334,6 +334,64 @@ SELECT 'counts' AS sink, count(*) AS rows FROM scored
 UNION ALL SELECT 'predictions', count(*) FROM scored
 UNION ALL SELECT 'alerts', count(*) FROM scored WHERE is_alert"""
 
+THRESHOLD_CALIBRATION_SQL = TRAFFIC_SCORED + """
+, tested AS (
+  SELECT key, n, 100 * abs(window_count - expected) AS off, expected FROM scored WHERE n >= 10
+), tried AS (
+  SELECT DISTINCT key, greatest(30, unnest([30, off // expected, off // expected + 1])) AS pct FROM tested
+), raised AS (
+  SELECT key, pct, off > pct * expected AS now,
+         coalesce(lag(off > pct * expected) OVER (PARTITION BY key, pct ORDER BY n), false) AS before
+  FROM tried JOIN tested USING (key)
+), alerts AS (
+  SELECT key, pct, count(*) FILTER (WHERE now AND NOT before) AS alerts FROM raised GROUP BY 1, 2
+), judged AS (
+  SELECT *, max(alerts) OVER (PARTITION BY key ORDER BY pct DESC) AS most FROM alerts
+)
+SELECT key, (SELECT count(*) FROM tested t WHERE t.key = j.key) AS tested_windows,
+       (SELECT alerts FROM alerts a WHERE a.key = j.key AND pct = 30) AS default_alerts,
+       pct AS threshold_pct, alerts
+FROM judged j WHERE most <= 3 QUALIFY row_number() OVER (PARTITION BY key ORDER BY pct) = 1"""
+
+DAILY_DETECTION_RUNS_SQL = _scored("""
+  SELECT day || ' ' || target_ip AS key, timestamp_ms - (timestamp_ms % 1000 + 1000) % 1000 AS w, count(*) AS x
+  FROM (SELECT DISTINCT received_ms // 86400000 * 86400000 AS day FROM traffic)
+  JOIN traffic ON received_ms < day + 86400000
+  WHERE target_ip IS NOT NULL AND timestamp_ms IS NOT NULL GROUP BY 1, 2""") + """
+, outputs AS (
+  SELECT 'count' AS series, key, window_start_ms, window_count AS value FROM scored
+  UNION ALL SELECT 'prediction', key, window_start_ms, prediction FROM scored
+  UNION ALL SELECT 'alert', key, window_start_ms, CASE WHEN is_alert THEN window_count END FROM scored
+), runs AS (
+  SELECT CAST(split_part(key, ' ', 1) AS BIGINT) AS run_day_ms, series,
+         substr(key, strpos(key, ' ') + 1) AS key, window_start_ms, value
+  FROM outputs
+), compared AS (
+  SELECT *, lag(value) OVER (PARTITION BY series, key, window_start_ms ORDER BY run_day_ms) AS old FROM runs
+)
+SELECT run_day_ms, series, key, window_start_ms,
+       CASE WHEN old IS NULL THEN 'added' WHEN value IS NULL THEN 'withdrawn' ELSE 'changed' END AS change, value
+FROM compared WHERE value IS DISTINCT FROM old"""
+
+_SENSOR_EVENTS = """
+  SELECT sensor_id, seq, target_ip, timestamp_ms FROM sensor_traffic
+  QUALIFY row_number() OVER (PARTITION BY sensor_id, seq ORDER BY target_ip NULLS FIRST, timestamp_ms) = 1"""
+
+SENSOR_FEED_DETECTION_SQL = _scored(f"""
+  SELECT target_ip AS key, timestamp_ms - (timestamp_ms % 1000 + 1000) % 1000 AS w, count(*) AS x
+  FROM ({_SENSOR_EVENTS}) WHERE target_ip IS NOT NULL GROUP BY 1, 2""") + f"""
+, once AS ({_SENSOR_EVENTS}), neighbours AS (
+  SELECT sensor_id, seq, timestamp_ms AS t, lag(seq) OVER s AS seq0, lag(timestamp_ms) OVER s AS t0
+  FROM once WINDOW s AS (PARTITION BY sensor_id ORDER BY seq)
+), gaps AS (
+  SELECT sensor_id, least(t, t0) AS from_ms, greatest(t, t0) AS to_ms, seq - seq0 - 1 AS lost
+  FROM neighbours WHERE seq - seq0 > 1
+), watched AS (SELECT DISTINCT sensor_id, target_ip AS key FROM once)
+SELECT key, window_start_ms, window_count, expected, CAST(coalesce(sum(lost), 0) AS BIGINT) AS lost_events
+FROM scored JOIN watched USING (key)
+LEFT JOIN gaps ON gaps.sensor_id = watched.sensor_id AND from_ms < window_start_ms + 1000 AND to_ms >= window_start_ms
+WHERE is_alert GROUP BY ALL"""
+
 # Query name -> statement, for the queries whose result SQL can state.
 BY_QUERY = {
     "scored_windows": SCORED_WINDOWS_SQL,
@@ -380,4 +438,7 @@ BY_QUERY = {
     "outputs_upsert": OUTPUTS_UPSERT_SQL,
     "scenario_scored": SCENARIO_SCORED_SQL,
     "scenario_detection": SCENARIO_DETECTION_SQL,
+    "threshold_calibration": THRESHOLD_CALIBRATION_SQL,
+    "daily_detection_runs": DAILY_DETECTION_RUNS_SQL,
+    "sensor_feed_detection": SENSOR_FEED_DETECTION_SQL,
 }

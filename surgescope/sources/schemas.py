@@ -34,6 +34,18 @@ MESSAGE_PAYLOAD = T.StructType(
     ]
 )
 
+# Raw events that each sensor numbers before sending.
+SENSOR_TRAFFIC = T.StructType(
+    [
+        T.StructField("sensor_id", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("source_ip", T.StringType()),
+        T.StructField("target_ip", T.StringType()),
+        T.StructField("timestamp_ms", T.LongType()),
+        T.StructField("received_ms", T.LongType()),
+    ]
+)
+
 # Per-minute counts reported by collectors.
 TRAFFIC_COUNTS = T.StructType(
     [
@@ -124,6 +136,7 @@ TABLE_SCHEMAS = {
     "traffic": TRAFFIC,
     "traffic_messages": TRAFFIC_MESSAGES,
     "traffic_counts": TRAFFIC_COUNTS,
+    "sensor_traffic": SENSOR_TRAFFIC,
     "scenario_segments": SCENARIO_SEGMENTS,
     "published_outputs": PUBLISHED_OUTPUTS,
     "events": EVENTS,

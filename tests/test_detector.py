@@ -178,3 +178,8 @@ def test_scan_follows_the_session_shuffle_partitions(spark):
         assert score(counts).rdd.getNumPartitions() == 37
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_only_flagged_windows_may_be_none(spark):
+    counts = spark.createDataFrame([(k, w, 5) for k in "abcdefgh" for w in range(3)], "key string, window_start_ms long, window_count long")
+    assert score(counts, only="is_alert").collect() == []
