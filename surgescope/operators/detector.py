@@ -95,7 +95,7 @@ def _ordered_scan(cfg: DetectorConfig, columns: list[str], only: str | None):
                         episode = start if alert else episode
                         episodes.append(episode if anomaly else None)
                 i = j
-            # Spark can't take an empty frame that has text columns.
+            # A text column made from an empty list has the wrong type for Spark.
             if any(cols[only]) if only else out_keys:
                 yield _scored_frame(out_keys, out_starts, out_counts, cols, columns, only)
 
