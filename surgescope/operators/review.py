@@ -16,18 +16,19 @@ from surgescope.operators.detector import score
 def alert_senders(alerts: DataFrame, events: DataFrame, size_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
     """Each sender's part in every alert.
 
-    ``alerts`` holds ``(key, window_start_ms, window_count)`` and ``events``
-    holds ``(key, source_ip, ts_ms)``. Events are combined map-side to one row
-    per window and sender, and to the first contact of each sender with each
-    alerting key, before anything is joined. A null sender is a group of its
-    own whose ``first_contact`` is null.
+    ``alerts`` holds ``(key, window_start_ms, window_count)``, each window
+    once, and ``events`` holds ``(key, source_ip, ts_ms)``. No step gathers the
+    events of a key: they meet the alerts by key and window, and first contacts
+    are found by key and sender, so a busy key is spread over all tasks. Of the
+    first join only the alerts are held in memory. A null sender is a group of
+    its own whose ``first_contact`` is null.
     """
-    seen = events.join(alerts.select("key").distinct(), "key", "left_semi")
-    first = seen.where("source_ip is not null").groupBy("key", "source_ip").agg(F.min("ts_ms").alias("first_ms"))
+    first = events.where("source_ip is not null").groupBy("key", "source_ip").agg(F.min("ts_ms").alias("first_ms"))
     parts = (
-        seen.groupBy("key", floor_to(F.col("ts_ms"), size_ms).alias("window_start_ms"), "source_ip")
+        events.select("key", floor_to(F.col("ts_ms"), size_ms).alias("window_start_ms"), "source_ip")
+        .join(alerts.hint("shuffle_hash"), ["key", "window_start_ms"])
+        .groupBy("key", "window_start_ms", "window_count", "source_ip")
         .agg(F.count(F.lit(1)).alias("events"))
-        .join(alerts, ["key", "window_start_ms"])
     )
     return parts.join(first, ["key", "source_ip"], "left").select(
         "key",

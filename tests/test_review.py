@@ -1,5 +1,6 @@
 """Second looks at alerts, against brute force over collected rows."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -95,3 +96,20 @@ def test_alias_report_covers_both_feeds(spark, data_dir):
     rows = jobs.key_alias_report(spark, data_dir).collect()
     assert {r.feed for r in rows} <= {"traffic", "messages"}
     assert min(Counter((r.feed, r.address) for r in rows).values(), default=2) >= 2
+
+
+def test_no_step_of_alert_senders_gathers_a_key(spark):
+    alerts = spark.createDataFrame([("busy", 0, 3)], "key string, window_start_ms long, window_count long")
+    events = spark.createDataFrame([("busy", "a", 1), ("busy", "a", 2), ("busy", None, 3), ("busy", "a", 5000)], "key string, source_ip string, ts_ms long")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        found = review.alert_senders(alerts, events)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(tuple(r) for r in found.select("source_ip", "events", "first_contact").fillna("", ["source_ip"]).collect())
+    finally:
+        spark.conf.set(name, before)
+    assert rows == [("", 1, None), ("a", 2, True)]
+    assert "hashpartitioning(key" in plan
+    assert not re.search(r"hashpartitioning\(key#\d+, \d+\)", plan)
