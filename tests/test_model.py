@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from surgescope.config import DEFAULT_CONFIG, DetectorConfig
-from surgescope.functions.model import score_series, step
+from surgescope.functions.model import DetectorState, score_parts, score_series, step
 
 
 def run(counts):
@@ -136,3 +136,16 @@ def test_detector_laws(counts):
             assert i == 0 or not cols["is_anomaly"][i - 1]
     runs = sum(1 for i, a in enumerate(cols["is_anomaly"]) if a and (i == 0 or not cols["is_anomaly"][i - 1]))
     assert sum(cols["is_alert"]) == runs
+
+
+def test_parts_of_many_series_are_scored_in_one_call():
+    rng = random.Random(8)
+    parts = [[rng.choice([1, 2, 9, 70, 100, 5000]) for _ in range(rng.randrange(1, 30))] for _ in range(40)]
+    states = [rng.choice([None, DetectorState(4, 7.0, 49.0, False), DetectorState(30, 80.5, 7000.0, True)]) for _ in parts]
+    heads = [sum(map(len, parts[:i])) for i in range(len(parts))]
+    final, columns = score_parts(sum(parts, []), heads, states, DEFAULT_CONFIG)
+    singly = [score_series(part, state, DEFAULT_CONFIG) for part, state in zip(parts, states)]
+    assert final == singly[-1][0]
+    for name, values in columns.items():
+        want = [-1 if v is None else v for _, one in singly for v in one[name]]
+        assert values.tolist() == want, name
