@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surgescope.operators.windows import LAST_MS
-from surgescope.session import ROCKSDB_PROVIDER
+from surgescope.session import STREAM_STATE
 from surgescope.sources.storage import join, make_dirs
 
 # Event time of the end-of-input marker: the last one a stream's clock follows.
@@ -58,7 +58,7 @@ def run_available(spark: SparkSession, writer, continued: bool = False, partitio
     the resumed run stricter than one uninterrupted run over the same batches.
     The session's own settings are restored once the query has taken its copy.
     """
-    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
+    settings = dict(STREAM_STATE)
     if partitions:
         settings["spark.sql.shuffle.partitions"] = str(partitions)
     if continued:

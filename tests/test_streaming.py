@@ -233,3 +233,19 @@ def test_stream_reads_a_table_stored_as_part_files(spark, data_root, tmp_path):
     spark.read.parquet(f"{small}/traffic.parquet").repartition(3).write.parquet(f"{tmp_path}/traffic.parquet")
     parts = jobs.stream_window_counts(spark, str(tmp_path))
     assert parts.count() == jobs.stream_window_counts(spark, small).count() > 0
+
+
+def test_streams_write_their_state_without_counting_its_rows(spark):
+    name = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    before, seen = spark.conf.get(name, None), []
+    spark.conf.set(name, "true")
+    try:
+        run = jobs.StreamRun(run_dir(spark, "test-state-rows"))
+        spark.createDataFrame([("k", BASE)], "key string, ts_ms long").write.parquet(join(run.root, "input"))
+        rows = spark.readStream.schema("key string, ts_ms long").parquet(join(run.root, "input"))
+        writer = window_counts(rows).writeStream.option("checkpointLocation", run.checkpoint)
+        run_available(spark, writer.foreachBatch(lambda batch, _: seen.append((batch.count(), batch.sparkSession.conf.get(name)))))
+        assert {setting for _, setting in seen} == {"false"}
+        assert spark.conf.get(name) == "true"
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
