@@ -4,10 +4,12 @@ import socket
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from surgescope.functions.model import score_series
 from surgescope.config import DEFAULT_CONFIG
-from surgescope.operators import networks, review, sensors
+from surgescope.operators import networks, reruns, review, sensors
+from surgescope.operators.detector import score, state_after
 from surgescope.plans import monitoring, traffic
 
 
@@ -113,3 +115,30 @@ def test_the_change_log_leads_to_the_published_outputs(spark, data_dir):
             alerts[r.key, r.window_start_ms] = r.value
     want = {(r.key, r.window_start_ms): r.window_count for r in traffic.traffic_anomaly_detection(spark, data_dir).collect()}
     assert {k: v for k, v in alerts.items() if v is not None} == want
+
+
+def test_only_keys_with_late_events_need_saved_windows(spark):
+    # made-up counts: "on time" goes on where it stopped, "late" gets an old window changed and one added, "new" begins
+    counts = "key string, window_start_ms long, window_count long"
+    earlier = [(key, 1000 * i, 5 + i % 3) for key in ("on time", "late") for i in range(0, 30, 2)]
+    arrived = [("on time", 29_000, 90), ("late", 20_000, 40), ("late", 21_000, 7), ("late", 50_000, 8), ("new", 0, 3)]
+    names = [part.split()[0] for part in reruns.SAVED.split(", ")]
+    first = score(spark.createDataFrame(earlier, counts), columns=names)
+    state = state_after(first)
+    # an outdated version of every window, and none of the key that is on time
+    outdated = first.withColumns({"window_count": F.lit(1).cast("long"), "mean": F.lit(1.0), "run_day_ms": F.lit(0).cast("long")})
+    saved = outdated.unionByName(first.withColumn("run_day_ms", F.lit(1).cast("long"))).where("key = 'late'")
+
+    new = spark.createDataFrame(arrived, counts)
+    keys = reruns.arrived_keys(new, state)
+    late = reruns.late_keys(keys)
+    assert [tuple(r) for r in late.collect()] == [("late", 20_000, 28_000)]
+    latest = reruns.latest_windows(saved, late)
+    fresh = reruns.rescore(new, keys, late, latest, reruns.state_before(saved, late))
+
+    total = Counter({(key, start): n for key, start, n in earlier}) + Counter({(key, start): n for key, start, n in arrived})
+    whole = score(spark.createDataFrame([(*place, n) for place, n in total.items()], counts), columns=names)
+    want = whole.where("key = 'new' or window_start_ms >= if(key = 'late', 20000, 29000)")
+    assert sorted(map(tuple, fresh.collect())) == sorted(map(tuple, want.collect()))
+    log = {(r.key, r.window_start_ms): (r.change, r.value) for r in reruns.changes(latest, fresh, late).collect() if r.series == "count"}
+    assert log == {(key, start): ("changed" if (key, start) == ("late", 20_000) else "added", total[key, start]) for key, start, _ in arrived}
