@@ -1,8 +1,8 @@
 """Streaming detection jobs and their bounded replays over stored tables.
 
-Every job is one streaming query: source, bind, watermark, window counts in
-append mode, and a ``foreachBatch`` function that scores the closed windows from
-saved state and writes the sinks. The query functions here replay a stored table through that query
+Every job is one streaming query: source, bind, watermark, window counts that
+are given out once as windows close, and a ``foreachBatch`` function that scores
+the closed windows from saved state and writes the sinks. The query functions here replay a stored table through that query
 (``availableNow``), flush the last open windows with the end-of-input marker,
 and return what the sinks hold.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgescope.config import DEFAULT_CONFIG, DEFAULT_WINDOW_MS, DetectorConfig
-from surgescope.functions.timecols import MINUTE_MS
+from surgescope.functions.timecols import MINUTE_MS, duration_ms
 from surgescope.operators import messages as msg
 from surgescope.operators.binding import bind_events
 from surgescope.operators.count_feed import usable_count_rows
@@ -26,6 +26,7 @@ from surgescope.sources.readers import read_table
 from surgescope.sources.schemas import TABLE_SCHEMAS, TRAFFIC_COUNTS
 from surgescope.sources.storage import join, list_names
 from surgescope.streaming.detector import detector_sinks
+from surgescope.streaming.open_windows import arrivals, close_windows
 from surgescope.streaming.replay import (
     MARKER_KEY,
     MARKER_MS,
@@ -42,7 +43,7 @@ from surgescope.streaming.sinks import COUNT_SINKS, Writer, batch_folder, fanout
 
 @dataclass
 class StreamRun:
-    """Folders of one streaming job: sinks, detector state, checkpoint and marker source."""
+    """Folders of one streaming job: sinks, detector state, open windows, checkpoint and marker source."""
 
     root: str
 
@@ -54,6 +55,10 @@ class StreamRun:
     def state(self) -> str:
         return join(self.root, "state")
 
+    @property
+    def windows(self) -> str:
+        return join(self.root, "windows")
+
     @property
     def checkpoint(self) -> str:
         return join(self.root, "checkpoint")
@@ -88,10 +93,15 @@ def sink_query(
     config: DetectorConfig = DEFAULT_CONFIG,
     detect: bool = True,
     writers: Mapping[str, Writer] | None = None,
+    clock: StreamClock | None = None,
 ):
-    """Writer sending every micro-batch of closed windows to the sinks, scored first if ``detect``."""
+    """Writer sending every micro-batch of closed windows to the sinks, scored first if ``detect``.
+
+    With ``clock``, ``counts`` are the events of :func:`arrivals` on it, and are counted here.
+    """
     ship_package(counts.sparkSession)
     write = detector_sinks(run.sinks, run.state, config, writers) if detect else fanout(run.sinks, COUNT_SINKS, writers)
+    write = close_windows(write, run.windows, clock) if clock else write
     return counts.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint).outputMode("append")
 
 
@@ -114,8 +124,9 @@ def detection_query(
     query must keep streaming state in RocksDB, as ``build_session`` sets up
     and :func:`run_available` sees to.
     """
-    counts = window_counts(with_marker(spark, bound, run.marker), size, delay)
-    return sink_query(counts, run, config, detect, writers)
+    clock = StreamClock(duration_ms(size))
+    events = arrivals(with_marker(spark, bound, run.marker), clock, delay)
+    return sink_query(events, run, config, detect, writers, clock)
 
 
 def replay(spark: SparkSession, writer, run: StreamRun, flush: bool = True, marker=None) -> int:
@@ -312,7 +323,8 @@ def stream_message_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     run_available(spark, quarantine)
     valid = parsed.where(F.col("reason").isNull()).dropDuplicates(msg.POSITION)
     bound = bind_events(valid, "target_ip", "timestamp_ms")
-    replay(spark, detection_query(spark, bound, run), run)
+    # Counted in streaming state, so that the positions seen are kept only once.
+    replay(spark, sink_query(window_counts(with_marker(spark, bound, run.marker)), run), run)
     return sink_rows(spark, run, "alerts")
 
 
