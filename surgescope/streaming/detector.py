@@ -5,9 +5,9 @@ seeded with each key's state. Spark sorts the windows and spills if it must, so
 a key may bring any backlog, and the keys of a task share one pass instead of
 each waiting for a call of its own.
 
-State is a table with a folder for each micro-batch. It holds the keys scored
-in that micro-batch, and every few micro-batches all keys, so little is written
-and few folders are read. A micro-batch reads only folders before its own and
+State is a table with a folder for each micro-batch that scored windows. It
+holds the keys scored in that micro-batch, and every few micro-batches all keys,
+so little is written and few folders are read. A micro-batch reads only folders before its own and
 replaces its own when it is replayed. State has no expiry, because a key
 without it would start its warm-up again.
 """
@@ -60,7 +60,7 @@ def detector_sinks(
         batch.write.mode("overwrite").parquet(closed)
         rows = spark.read.schema(COUNTS).parquet(closed)
         before = saved_state(spark, state_dir, batch_id)
-        if rows.isEmpty():
+        if idle := rows.isEmpty():
             scored = spark.createDataFrame([], SCORED)
         else:
             # Only keys with new windows need their state.
@@ -68,9 +68,12 @@ def detector_sinks(
             path = batch_folder(sinks_dir, "scored", batch_id)
             score(rows, config, initial_state=seeds).write.mode("overwrite").parquet(path)
             scored = spark.read.schema(SCORED).parquet(path)
-        done = {"counts"} - set(writers or {}) | ({"scored"} if not rows.isEmpty() else set())
+        done = {"counts"} - set(writers or {}) | (set() if idle else {"scored"})
         write_sinks(scored, batch_id, sinks_dir, {n: p for n, p in DETECTION_SINKS.items() if n not in done}, writers)
-        after = carry_state(before, scored) if batch_id % WHOLE_STATE_EVERY == 0 else state_after(scored)
+        whole = before is not None and batch_id % WHOLE_STATE_EVERY == 0
+        if idle and not whole:
+            return
+        after = carry_state(before, scored) if whole else state_after(scored)
         after.write.mode("overwrite").parquet(join(state_dir, f"batch_id={batch_id}"))
 
     return write_batch

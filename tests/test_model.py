@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from surgescope.config import DEFAULT_CONFIG, DetectorConfig
-from surgescope.functions.model import DetectorState, score_parts, score_series, step
+from surgescope.functions.model import FLOAT_EXACT, DetectorState, score_parts, score_series, step
 
 
 def run(counts):
@@ -149,3 +149,16 @@ def test_parts_of_many_series_are_scored_in_one_call():
     for name, values in columns.items():
         want = [-1 if v is None else v for _, one in singly for v in one[name]]
         assert values.tolist() == want, name
+
+
+def test_counts_too_large_for_floats_are_scored_exactly():
+    """Made-up counts on both sides of the limit, with differences that floats would round away."""
+    for base in (FLOAT_EXACT - 2, FLOAT_EXACT, 2**60 + 1):
+        counts = [base] * 10 + [base * 13 // 10, base * 13 // 10 + 1, base // 2]
+        state, alerts = None, []
+        for x in counts:
+            state, fields = step(state, x, DEFAULT_CONFIG)
+            alerts.append(fields[-1])
+        final, cols = score_series(counts, None, DEFAULT_CONFIG)
+        assert final == state
+        assert cols["is_alert"] == alerts

@@ -141,6 +141,18 @@ def test_state_is_read_from_the_micro_batches_before(spark, monkeypatch):
     assert sorted(detector.saved_state(spark, join(root, "state"), 9).collect()) == sorted(state_after(whole).collect())
 
 
+def test_an_idle_micro_batch_saves_no_state(spark):
+    """The first windows then go through the scan without a column for state."""
+    root = run_dir(spark, "test-idle")
+    write = detector.detector_sinks(join(root, "sinks"), join(root, "state"))
+    rows = spark.createDataFrame([("k", 0, 3)], "key string, window_start_ms long, window_count long")
+    write(rows.limit(0), 0)
+    assert detector.saved_state(spark, join(root, "state"), 1) is None
+    write(rows, 1)
+    write(rows.limit(0), 2)
+    assert [r.windows_seen for r in detector.saved_state(spark, join(root, "state"), 3).collect()] == [1]
+
+
 def test_caller_sinks_hold_what_the_tables_would(spark, data_root):
     d = f"{data_root}/sf0.001"
     kept = jobs.stream_caller_sinks(spark, d)
