@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgescope.functions.timecols import duration_ms
+from surgescope.functions.timecols import duration_ms, floor_to
 from surgescope.operators.windows import StreamClock
 from surgescope.sources.storage import exists
 from surgescope.streaming.sinks import Writer, batch_folder
@@ -31,7 +31,8 @@ def arrivals(bound: DataFrame, clock: StreamClock, delay=0) -> DataFrame:
     """
     timed = bound.select("key", *[c.alias(name) for name, c in clock.columns(F.col("ts_ms")).items()])
     start = F.unix_millis("w.start").alias("clock_ms")
-    events = timed.select("key", *clock.group()).select("key", start, "outside")
+    # The same start by whole numbers, which costs less for every event than a window does.
+    events = timed.select("key", floor_to(F.unix_millis("event_time"), clock.size_ms).alias("clock_ms"), "outside")
     closed = (
         timed.withWatermark("event_time", f"{duration_ms(delay, allow_zero=True)} milliseconds")
         .groupBy(*clock.group())

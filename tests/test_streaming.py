@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from frames import assert_same_rows
 from surgescope.operators.binding import bind_events
 from surgescope.operators.detector import score, state_after
-from surgescope.operators.windows import window_counts
+from surgescope.operators.windows import StreamClock, window_counts
 from surgescope.plans import count_feed, events, messages, traffic
 from surgescope.session import run_dir
 from surgescope.sources.readers import read_table
 from surgescope.sources.schemas import TRAFFIC, TRAFFIC_COUNTS
 from surgescope.sources.storage import join
 from surgescope.streaming import detector, jobs
+from surgescope.streaming.open_windows import arrivals
 from surgescope.streaming.replay import drop_marker, run_available, stage_replay
 from surgescope.streaming.sinks import fanout, read_sink
 
@@ -153,6 +154,15 @@ def test_an_idle_micro_batch_saves_no_state(spark):
     assert [r.windows_seen for r in detector.saved_state(spark, join(root, "state"), 3).collect()] == [1]
 
 
+def test_events_get_their_window_without_a_window_expression(spark):
+    """Only the rows that close windows need one; events are too many for it."""
+    root = run_dir(spark, "test-arrivals")
+    spark.createDataFrame([("k", BASE)], "key string, ts_ms long").write.parquet(root)
+    bound = spark.readStream.schema("key string, ts_ms long").parquet(root)
+    plan = arrivals(bound, StreamClock(1000))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("named_struct(start") == 1
+
+
 def test_caller_sinks_hold_what_the_tables_would(spark, data_root):
     d = f"{data_root}/sf0.001"
     kept = jobs.stream_caller_sinks(spark, d)
