@@ -235,7 +235,8 @@ def replay_pieces(spark: SparkSession, data_dir: str, job: str, pieces: int, det
     """
     run = StreamRun(run_dir(spark, job))
     staged = join(run.root, "input")
-    table = read_table(spark, data_dir, "traffic")
+    # Each piece is cut from the whole table, so only columns that the job reads are copied.
+    table = read_table(spark, data_dir, "traffic").select("target_ip", "timestamp_ms", "received_ms")
     bounds = replay_bounds(table, "received_ms", pieces)
 
     def query():

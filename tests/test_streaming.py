@@ -82,6 +82,7 @@ def test_restart_equals_uninterrupted_run(spark, data_root):
     stage_replay(read_table(spark, d, "traffic"), staged, "received_ms", 4)
     bound = bind_events(jobs.staged_stream(spark, staged, "traffic", 1))
     jobs.replay(spark, jobs.detection_query(spark, bound, whole), whole)
+    assert "source_ip" not in spark.read.parquet(join(restarted.root, "input", "piece-00000")).columns
     for sink in ("counts", "predictions", "alerts", "scored"):
         a = jobs.sink_rows(spark, restarted, sink)
         b = jobs.sink_rows(spark, whole, sink)
