@@ -79,6 +79,14 @@ def test_resuming_from_saved_state_equals_whole_history(spark):
     assert [r.n for r in sorted(fresh)] == [1, 2]
 
 
+def test_saved_state_reaches_the_scan_without_arrays(spark):
+    # With an array column, the cost of handing a batch to Python grows with the square of its rows.
+    frame = counts_frame(spark, [("a", 1000, 3), ("a", 2000, 4)])
+    resumed = score(frame, initial_state=state_after(score(frame)))
+    given = resumed._jdf.queryExecution().analyzed().children().head().schema().simpleString()
+    assert "seed:struct<" in given and "array<" not in given
+
+
 def test_empty_input_keeps_schema(spark):
     out = score(counts_frame(spark, []))
     assert out.count() == 0
