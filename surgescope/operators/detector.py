detector_backtest: shuffle sums for each key instead of scored windows

Symptom: the job shuffled 723 MB for 79 MB of traffic, and ordered all windows of a key twice for each window size.
Evidence: after scoring, every window was shuffled and sorted by key again, only to look at the window before it. The counts in one-second windows were also grouped once more by the windows they were already in.
Fix: the detector's scan, which meets a key's windows in order, can return the count and the expected count of the window before. The backtest needs no window function then, and windows of the size they were counted in are scored as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 994 -> 812 s, shuffle 6.52 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 573 -> 436 MB; at 6 GB of input CPU 5490 -> 4402 s, shuffle 31.87 -> 24.75 GB, spill 12.27 -> 4.79 GB, read 11.49 -> 11.49 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 978 -> 885 MB; with hot keys, at 1 GB of input CPU 882 -> 742 s, shuffle 5.56 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 506 -> 403 MB.

@@ -33,7 +33,9 @@ PUBLIC_SCORED_COLUMNS = [c for c in SCORED_COLUMNS if c != "mean_sq"]
 
 #: On request: where the unbroken run of anomalies that a window belongs to began; null for normal windows.
 EPISODE = T.StructField("episode_start_ms", T.LongType())
-_FIELDS = {f.name: f for f in [*SCORED.fields, EPISODE]}
+#: On request: count and expected count of the key's window before; null for the first window scored.
+PREVIOUS = [T.StructField("previous_count", T.LongType()), T.StructField("previous_expected", T.LongType())]
+_FIELDS = {f.name: f for f in [*SCORED.fields, EPISODE, *PREVIOUS]}
 _NEVER = -(2**63)
 
 #: Where saved state keeps the fields of :class:`DetectorState`.
@@ -47,6 +49,14 @@ def _episodes(starts: np.ndarray, heads: list[int], alerts: np.ndarray, carried:
     return np.where(latest >= head, starts[latest], np.where(head == 0, carried, _NEVER))
 
 
+def _previous(values: np.ndarray, heads: list[int], carried: int) -> np.ndarray:
+    """For each window the value before it in its series, or -1; ``carried`` is that of the first series before this batch."""
+    before = np.roll(values, 1)
+    before[heads] = -1
+    before[0] = carried
+    return before
+
+
 def _ordered_scan(cfg: DetectorConfig, columns: list[str], only: str | None):
     """Fold sorted ``(key, seed?, window)`` rows into scored windows.
 
@@ -57,7 +67,7 @@ def _ordered_scan(cfg: DetectorConfig, columns: list[str], only: str | None):
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, state, episode = None, None, _NEVER
+        current, state, episode, last = None, None, _NEVER, [-1, -1]
         for batch in batches:
             runs = pc.run_end_encode(batch.column("key"))
             seeds = {}
@@ -70,7 +80,8 @@ def _ordered_scan(cfg: DetectorConfig, columns: list[str], only: str | None):
             for key, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
                 if key != current:
                     current, state = key, None
-                    episode = episode if rows else _NEVER
+                    if not rows:
+                        episode, last = _NEVER, [-1, -1]
                 while start < end and start in seeds:
                     state = seeds[start]
                     start += 1
@@ -90,6 +101,12 @@ def _ordered_scan(cfg: DetectorConfig, columns: list[str], only: str | None):
                 episodes = _episodes(np.array(batch.column("window_start_ms")), heads, scored["is_alert"], episode)
                 episode = episodes[-1] if has_windows else _NEVER
                 data[EPISODE.name] = pa.array(episodes, mask=~scored["is_anomaly"] | (episodes == _NEVER))
+            if any(field.name in columns for field in PREVIOUS):
+                values = [np.array(batch.column("window_count")), scored["expected"]]
+                for field, value, carried in zip(PREVIOUS, values, last):
+                    before = _previous(value, heads, carried)
+                    data[field.name] = pa.array(before, mask=before < 0)
+                last = [value[-1] for value in values] if has_windows else [-1, -1]
             result = pa.RecordBatch.from_arrays([pa.array(data[name]) for name in columns], names=columns)
             yield result.filter(pa.array(scored[only])) if only else result
 
@@ -116,9 +133,10 @@ def score(
 
     ``partitions`` sets how many tasks run the scan (default: the session's
     shuffle partitions). ``columns`` names the columns to return (default:
-    those of ``SCORED``; batch jobs can also ask for ``episode_start_ms``), and ``only`` a flag, ``is_anomaly`` or ``is_alert``, to return just
-    the windows that have it; what is left out never leaves the Python
-    workers. ``initial_state``
+    those of ``SCORED``; batch jobs can also ask for ``episode_start_ms``,
+    ``previous_count`` and ``previous_expected``), and ``only`` a flag,
+    ``is_anomaly`` or ``is_alert``, to return just the windows that have it;
+    what is left out never leaves the Python workers. ``initial_state``
     (columns of ``DETECTOR_STATE``, one row per key) continues keys from a
     saved state instead of starting them fresh, as a daily incremental run
     does. Streams are scored one micro-batch at a time, see

@@ -44,22 +44,24 @@ def backtest(scored: DataFrame, thresholds: Sequence[int], config: DetectorConfi
     """What each deviation threshold, in percent, would have raised.
 
     What the detector learns does not depend on the threshold, so one scan
-    (``key``, ``n``, ``window_count``, ``expected``) serves all of them. Returns
-    a row for each threshold, also when nothing was scored.
+    (``key``, ``n``, ``window_count``, ``expected``, ``previous_count``,
+    ``previous_expected``) serves all of them. Each window comes with the one
+    before it, so only sums for each key are shuffled. Returns a row for each
+    threshold, also when nothing was scored.
     """
-    tested = F.col("n") >= config.warmup_limit
-    off = [tested & (F.abs(F.col("window_count") - F.col("expected")) * 100 > t * F.col("expected")) for t in thresholds]
-    flags = scored.select("key", "n", tested.alias("tested"), F.array(*[F.coalesce(o, F.lit(False)) for o in off]).alias("now"))
-    flags = flags.withColumn("before", F.lag("now").over(Window.partitionBy("key").orderBy("n")))
 
-    def starts(i: int) -> Column:
-        return F.col("now")[i] & ~F.coalesce(F.col("before")[i], F.lit(False))
+    def off(threshold: int, n: Column, count: str, expected: str) -> Column:
+        strays = F.abs(F.col(count) - F.col(expected)) * 100 > threshold * F.col(expected)
+        return F.coalesce((n >= config.warmup_limit) & strays, F.lit(False))
 
+    n = F.col("n")
+    now = [off(t, n, "window_count", "expected") for t in thresholds]
+    before = [off(t, n - 1, "previous_count", "previous_expected") for t in thresholds]
     every = range(len(thresholds))
-    per_key = flags.groupBy("key").agg(
-        F.count_if("tested").alias("tested"),
-        *[F.count_if(F.col("now")[i]).alias(f"anomalies_{i}") for i in every],
-        *[F.count_if(starts(i)).alias(f"alerts_{i}") for i in every],
+    per_key = scored.groupBy("key").agg(
+        F.count_if(n >= config.warmup_limit).alias("tested"),
+        *[F.count_if(now[i]).alias(f"anomalies_{i}") for i in every],
+        *[F.count_if(now[i] & ~before[i]).alias(f"alerts_{i}") for i in every],
     )
     totals = per_key.agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in per_key.columns[1:]],

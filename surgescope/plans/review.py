@@ -53,12 +53,16 @@ def detector_backtest(
 
     Events are counted once, in windows that all sizes are multiples of.
     """
-    counts = written(window_counts(bind_events(read_table(spark, data_dir, "traffic")), gcd(*sizes_ms)), "backtest")
+    counted_ms = gcd(*sizes_ms)
+    counts = written(window_counts(bind_events(read_table(spark, data_dir, "traffic")), counted_ms), "backtest")
 
-    def run(size_ms: int) -> DataFrame:
+    def wider(size_ms: int) -> DataFrame:
         start = floor_to(F.col("window_start_ms"), size_ms).alias("window_start_ms")
-        wider = counts.groupBy("key", start).agg(F.sum("window_count").alias("window_count"))
-        scored = score(wider, columns=["key", "n", "window_count", "expected"])
+        return counts.groupBy("key", start).agg(F.sum("window_count").alias("window_count"))
+
+    def run(size_ms: int) -> DataFrame:
+        windows = counts if size_ms == counted_ms else wider(size_ms)
+        scored = score(windows, columns=["key", "n", "window_count", "expected", "previous_count", "previous_expected"])
         return review.backtest(scored, thresholds).select(F.lit(size_ms).cast("long").alias("window_ms"), "*")
 
     return reduce(DataFrame.unionByName, map(run, sizes_ms))

@@ -87,6 +87,26 @@ def test_saved_state_reaches_the_scan_without_arrays(spark):
     assert "seed:struct<" in given and "array<" not in given
 
 
+def test_windows_come_with_the_one_before(spark):
+    rows = [(f"k{k}", 1000 * i, 1 + (i * 7 + k) % 40) for k in range(4) for i in range(30)] + [("once", 0, 5), (None, 0, 2), (None, 1000, 3)]
+    frame = counts_frame(spark, rows)
+    columns = ["key", "n", "window_count", "expected", "previous_count", "previous_expected"]
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = score(frame, partitions=2, columns=columns).collect()
+        early = frame.where("window_start_ms < 9000")
+        resumed = score(frame.where("window_start_ms >= 9000"), initial_state=state_after(score(early)), columns=columns).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    windows = {(r.key, r.n): (r.window_count, r.expected) for r in got}
+    assert len(windows) == len(rows)
+    assert all((r.previous_count, r.previous_expected) == windows.get((r.key, r.n - 1), (None, None)) for r in got)
+    # Saved state does not hold the window before.
+    assert len(resumed) == 4 * 21
+    assert all((r.previous_count, r.previous_expected) == (windows[r.key, r.n - 1] if r.n > 10 else (None, None)) for r in resumed)
+
+
 def test_empty_input_keeps_schema(spark):
     out = score(counts_frame(spark, []))
     assert out.count() == 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from surgescope.config import DetectorConfig
 from surgescope.functions.model import step
 from surgescope.operators import review
+from surgescope.operators.detector import score
 from surgescope.plans import review as jobs
 from surgescope.plans import traffic
 
@@ -46,6 +47,23 @@ def test_backtest_agrees_with_the_detector(spark, data_dir):
             assert tuple(got[size, threshold])[2:] == tuple(want)
 
 
+def test_backtest_shuffles_sums_instead_of_windows(spark):
+    # The first key is abnormal twice in a row, the second ends normal; a null key and an empty table count too.
+    series = {"a": [10] * 12 + [20, 40, 10], "b": [10] * 12 + [14, 10], None: [10] * 9 + [30]}
+    rows = [(k, 1000 * i, c) for k, counts in series.items() for i, c in enumerate(counts)]
+    counts = spark.createDataFrame(rows, "key string, window_start_ms long, window_count long")
+    columns = ["key", "n", "window_count", "expected", "previous_count", "previous_expected"]
+    found = review.backtest(score(counts, columns=columns), [30, 100])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and plan.count("Aggregate") == 2
+    for row, threshold in zip(found.collect(), [30, 100]):
+        scored = score(counts, DetectorConfig(threshold_pct=threshold))
+        alerting = scored.where("is_alert").select("key").distinct().count()
+        want = scored.agg(F.count_if(F.col("n") >= 10), F.count_if("is_anomaly"), F.count_if("is_alert")).first()
+        assert tuple(row) == (threshold, *want, alerting)
+    assert [tuple(r) for r in review.backtest(score(counts.limit(0), columns=columns), [30]).collect()] == [(30, 0, 0, 0, 0)]
+
+
 def test_restatement_compares_both_sides(spark, data_dir):
     cut, table = jobs.PUBLISHED_MS, traffic.traffic(spark, data_dir)
 
