@@ -211,3 +211,14 @@ def test_scan_follows_the_session_shuffle_partitions(spark):
 def test_only_flagged_windows_may_be_none(spark):
     counts = spark.createDataFrame([(k, w, 5) for k in "abcdefgh" for w in range(3)], "key string, window_start_ms long, window_count long")
     assert score(counts, only="is_alert").collect() == []
+
+
+def test_carried_state_reads_the_scored_windows_once(spark):
+    names = "key string, last_window_start_ms long, windows_seen long, mean double, mean_sq double, in_anomaly boolean"
+    previous = spark.createDataFrame([("kept", 1000, 2, 3.0, 9.0, True), ("again", 1000, 2, 3.0, 9.0, False), (None, 1000, 1, 7.0, 49.0, False)], names)
+    scored = score(counts_frame(spark, [("again", 5000, 4), ("new", 5000, 6), ("new", 6000, 6), (None, 5000, 8)])).cache()
+    carried = carry_state(previous, scored)
+    # A null key is no key's continuation, so both of its states stay.
+    assert carried.columns == previous.columns
+    assert sorted(carried.collect(), key=str) == sorted(state_after(scored).collect() + previous.where("key is null or key = 'kept'").collect(), key=str)
+    assert carried._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
