@@ -33,10 +33,12 @@ def _split(rows: DataFrame, late: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_windows(saved: DataFrame, late: DataFrame) -> DataFrame:
     """The newest version of the saved windows of ``late`` keys from ``since_ms`` on.
 
-    ``saved`` holds the columns of ``SAVED`` and ``run_day_ms``.
+    ``saved`` holds the columns of ``SAVED`` and ``run_day_ms``. Its files from
+    runs that ended before the first late event are not read.
     """
     newest = F.max_by(F.struct(*_COLUMNS[2:]), "run_day_ms").alias("window")
-    touched = saved.join(late, "key").where("window_start_ms >= since_ms")
+    reached = saved.where(F.col("window_start_ms") >= late.agg(F.min("since_ms")).scalar())
+    touched = reached.join(late, "key").where("window_start_ms >= since_ms")
     return touched.groupBy("key", "window_start_ms").agg(newest).select("key", "window_start_ms", "window.*")
 
 

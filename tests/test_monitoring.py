@@ -1,5 +1,6 @@
 """Network alerts, numbering gaps and daily runs, against brute force over collected rows."""
 
+import re
 import socket
 from collections import Counter, defaultdict
 
@@ -142,3 +143,17 @@ def test_only_keys_with_late_events_need_saved_windows(spark):
     assert sorted(map(tuple, fresh.collect())) == sorted(map(tuple, want.collect()))
     log = {(r.key, r.window_start_ms): (r.change, r.value) for r in reruns.changes(latest, fresh, late).collect() if r.series == "count"}
     assert log == {(key, start): ("changed" if (key, start) == ("late", 20_000) else "added", total[key, start]) for key, start, _ in arrived}
+
+
+def test_saved_windows_before_the_first_late_event_are_not_read(spark):
+    # made-up windows of two runs; only the second run's reach past the late event
+    names = [part.split()[0] for part in reruns.SAVED.split(", ")]
+    rows = [(key, start, 5, 1, 5.0, 25.0, 5, False, False, start // 10_000) for key in ("a", "b") for start in (1000, 2000, 11_000, 12_000)]
+    saved = spark.createDataFrame(rows, f"{reruns.SAVED}, run_day_ms long")
+    late = spark.createDataFrame([("a", 12_000, 12_000), ("b", 11_000, 12_000)], "key string, since_ms long, last_window_start_ms long")
+    latest = reruns.latest_windows(saved, late)
+    assert latest.columns == names
+    assert sorted((r.key, r.window_start_ms) for r in latest.collect()) == [("a", 12_000), ("b", 11_000), ("b", 12_000)]
+    assert reruns.latest_windows(saved, late.limit(0)).isEmpty()
+    # The first late event's time stands beside the saved windows alone, where a file's smallest and largest times are known.
+    assert re.search(r"window_start_ms#\d+L? >= scalar-subquery", latest._jdf.queryExecution().optimizedPlan().toString())
